@@ -5,17 +5,19 @@ keeps one row per hash and appends the audit columns last, so the audit literals
 are never shuffled. Other columns never filter: a link keeps keys that have no row
 in their hub, and a row without an order id still feeds a store hub.
 
-Deduplication strategy (one shuffle per table):
+Deduplication strategy:
 
+* The raw columns a table needs are deduplicated first with ``distinct()``. That is
+  a hash aggregate with map-side combine, so repeated lines, re-sent rows and hot
+  keys are collapsed before the exchange, and every digest is computed once per
+  distinct tuple instead of once per raw row.
 * When distinct key tuples can never share a hash text (see
-  :func:`hashvault.functions.hashing.text_is_injective`), the raw key columns are
-  deduplicated first with ``distinct()``. That is a hash aggregate with map-side
-  combine, so duplicates and hot keys are collapsed before the exchange, and the
-  digest is computed once per distinct key instead of once per raw row.
-* Otherwise the digest is computed per row and one row per hash survives through a
-  top-1-per-group window whose partial limit also runs before the exchange. The
-  survivor is the smallest tuple by the given order, NULLs last, so the result never
-  depends on input order.
+  :func:`hashvault.functions.hashing.text_is_injective`) that is all a hub or link
+  needs: one shuffle per table.
+* Otherwise (satellite payloads, multi-column text keys) one row per hash survives
+  through a top-1-per-group window over the already distinct tuples, whose partial
+  limit also runs before its exchange. The survivor is the smallest tuple by the
+  given order, NULLs last, so the result never depends on input order.
 """
 
 from __future__ import annotations
@@ -79,17 +81,14 @@ def _distinct_keys(
     """One row per key hash, with the hash added (and the smallest ``earliest``)."""
     extra = [earliest] if earliest else []
     rows = df.where(_non_null(keys)).select(*keys, *extra)
+    if earliest:
+        rows = rows.groupBy(*keys).agg(F.min(earliest).alias(earliest))
+    else:
+        rows = rows.distinct()
+    keyed = rows.withColumn(hash_name, hash_columns(keys, algorithm))
     if text_is_injective(df.schema, keys, non_null=True):
-        if earliest:
-            rows = rows.groupBy(*keys).agg(F.min(earliest).alias(earliest))
-        else:
-            rows = rows.distinct()
-        return rows.withColumn(hash_name, hash_columns(keys, algorithm))
-    return keep_first(
-        rows.withColumn(hash_name, hash_columns(keys, algorithm)),
-        [hash_name],
-        ascending(extra + keys),
-    )
+        return keyed
+    return keep_first(keyed, [hash_name], ascending(extra + keys))
 
 
 def default_hub_hash_name(key: str) -> str:
@@ -170,7 +169,8 @@ def satellite(
     if missing:
         raise ValueError(f"columns {missing} are not in the source")
     wanted = list(dict.fromkeys(payload + order_by + carry))
-    hashed = df.where(_non_null(keys)).select(
+    distinct = df.where(_non_null(keys)).select(*dict.fromkeys(keys + wanted)).distinct()
+    hashed = distinct.select(
         hash_columns(keys, algorithm).alias(hash_name),
         hash_columns(payload, algorithm).alias(hashdiff_name),
         *wanted,

@@ -31,7 +31,9 @@ def test_link_reads_only_its_keys(spark, small_dir):
 
 def test_satellite_limits_groups_before_the_shuffle(spark, small_dir):
     p = plan(build(spark, small_dir, models.SAT_ORDER_DETAILS))
-    assert p.count("Exchange") == 1
+    # Distinct tuples first (map-side combine), then top-1 per (hash, hashdiff).
+    assert p.count("Exchange") == 2
+    assert "HashAggregate" in p
     assert "WindowGroupLimit" in p and "Partial" in p
     assert "PushedFilters: [IsNotNull(ORDER_ID)]" in p
     assert "LANDED_AT" not in p.split("ReadSchema:")[1].split("\n")[0]
