@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Independent table builds run as concurrent Spark jobs from this many threads.
-DEFAULT_THREADS = 4
+DEFAULT_THREADS = 8
 
 
 class VaultStore:
