@@ -46,6 +46,12 @@ class VaultStore:
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self.read(n) for n in names}
 
+    def register_views(self, names: Iterable[str]) -> list[str]:
+        """Register stored tables as temporary views under their names, for SQL users."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return list(names)
+
 
 def run_concurrently(tasks: Mapping[str, Callable[[], object]], threads: int = DEFAULT_THREADS):
     """Run independent Spark actions from a few threads; return results by name.

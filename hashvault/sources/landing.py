@@ -149,6 +149,18 @@ class LandingZone:
     def sources(self, names=RAW_SOURCES) -> dict[str, DataFrame]:
         return {table_of(n): self.read(n) for n in names}
 
+    def register_views(self, names=RAW_SOURCES) -> list[str]:
+        """Register each source as a temporary view under its table name (the staging layer).
+
+        The views are lazy: SQL over them plans against the Parquet files with the
+        declared schemas, with the same pruning and pushdown as the DataFrame API.
+        """
+        registered = []
+        for name, df in self.sources(names).items():
+            df.createOrReplaceTempView(name)
+            registered.append(name)
+        return registered
+
 
 def _ts(value) -> Column:
     if isinstance(value, dt.datetime):

@@ -26,3 +26,23 @@ def test_mismatching_file_is_rejected(spark, tmp_path):
 def test_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         LandingZone(spark, str(tmp_path)).read("RAW_ORDERS")
+
+
+def test_sources_as_sql_views(spark, small_dir):
+    names = LandingZone(spark, small_dir).register_views()
+    assert names == ["RAW_CUSTOMERS", "RAW_ORDERS", "RAW_PRODUCTS"]
+    n = spark.sql("SELECT count(*) AS n FROM RAW_ORDERS WHERE ORDER_ID IS NULL").first()["n"]
+    assert n == LandingZone(spark, small_dir).read("RAW_ORDERS").where("ORDER_ID IS NULL").count()
+
+
+def test_stored_tables_as_sql_views(spark, small_dir, tmp_path):
+    from hashvault.plans import models
+    from hashvault.plans.build import build_entity
+    from hashvault.plans.store import VaultStore
+
+    store = VaultStore(spark, str(tmp_path))
+    hub = build_entity(models.HUB_PRODUCT, LandingZone(spark, small_dir).read("RAW_PRODUCTS"))
+    store.write(hub, "HUB_PRODUCT")
+    store.write(hub, "HUB_PRODUCT")
+    store.register_views(["HUB_PRODUCT"])
+    assert spark.sql("SELECT count(*) AS n FROM HUB_PRODUCT").first()["n"] == hub.count()
