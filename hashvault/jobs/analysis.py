@@ -125,6 +125,20 @@ def order_state_timeline(spark: SparkSession, landing_root: str) -> DataFrame:
     )
 
 
+def order_state_monthly(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Point-in-time table: each order's state as known at the start of every month.
+
+    Built from the order state timeline; snapshots run to the last landing time.
+    """
+    timeline = order_state_timeline(spark, landing_root)
+    orders = landing(spark, landing_root).read("RAW_ORDERS")
+    horizon = orders.agg(F.max(LANDED_AT).cast("string")).first()[0]
+    if horizon is None:
+        return timeline.select("ORDER_ID", F.lit(None).cast("timestamp_ntz").alias("SNAPSHOT_TS"), "HASHDIFF", *ORDER_PAYLOAD).limit(0)
+    snaps = history.monthly_snapshots(timeline, "VALID_FROM", "VALID_TO", horizon)
+    return snaps.select("ORDER_ID", "SNAPSHOT_TS", "HASHDIFF", *ORDER_PAYLOAD)
+
+
 def _latest_customers(customers: DataFrame) -> DataFrame:
     hashed = customers.where(F.col("CUSTOMER_ID").isNotNull()).withColumn(
         "HASHDIFF", hash_columns(CUSTOMER_PAYLOAD)

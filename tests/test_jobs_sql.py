@@ -59,6 +59,7 @@ JOBS = [
     (analysis.order_state_timeline, "order_state_timeline"),
     (analysis.customer_current_details, "customer_current_details"),
     (analysis.customer_state_as_of, "customer_state_as_of"),
+    (analysis.order_state_monthly, "order_state_monthly"),
     (analysis.order_current_state, "order_current_state"),
     (analysis.hub_keys_first_seen, "hub_keys_first_seen"),
     (analysis.vault_growth_by_day, "vault_growth_by_day"),
