@@ -17,6 +17,10 @@ DEMO_LOAD_TS = "2024-02-01 00:00:00"
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Buckets of incrementally maintained vault tables (on their unique key); size so a
+# bucket of the largest table stays within a few hundred megabytes.
+VAULT_BUCKETS = 16
+
 
 def landing(spark: SparkSession, landing_root: str) -> LandingZone:
     return LandingZone(spark, landing_root)

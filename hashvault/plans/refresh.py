@@ -57,6 +57,7 @@ def refresh_full(
             lambda s=s: store.write(
                 build_entity(s, source_for(s, sources), load_ts=load_ts, algorithm=algorithm),
                 s.name,
+                s.unique_key,
             )
         )
         for s in specs
@@ -104,11 +105,12 @@ def missing_rows(spec: EntitySpec, candidates: DataFrame, store: VaultStore) ->
 
     Only the stored key columns are read. The join strategy is left to adaptive
     execution, which broadcasts the stored keys only when their measured size is
-    under the broadcast threshold and otherwise shuffles both sides on the key.
+    under the broadcast threshold; otherwise a bucketed store is read bucket by
+    bucket and only the candidates are shuffled, and a plain one is shuffled too.
     """
     if not store.exists(spec.name):
         return candidates
-    stored = store.read(spec.name).select(*spec.unique_key)
+    stored = store.read_keys(spec.name, spec.unique_key)
     return candidates.join(stored, list(spec.unique_key), "left_anti")
 
 
@@ -140,7 +142,7 @@ def apply_batch(
         if report:
             new = new.checkpoint(eager=True)
             appended[spec.name] = new
-        store.append(new, spec.name)
+        store.append(new, spec.name, spec.unique_key)
 
     run_concurrently({s.name: (lambda s=s: one(s)) for s in specs}, threads)
     if report:
@@ -175,7 +177,7 @@ def apply_days(
         )
         built = build_entity(spec, rows, load_ts=None, algorithm=algorithm, earliest=BATCH_DAY)
         stamped = built.withColumn("LOAD_TS", _midnight_after(F.col(BATCH_DAY))).drop(BATCH_DAY)
-        store.append(missing_rows(spec, stamped, store), spec.name)
+        store.append(missing_rows(spec, stamped, store), spec.name, spec.unique_key)
 
     run_concurrently({s.name: (lambda s=s: one(s)) for s in specs}, threads)
 

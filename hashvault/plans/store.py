@@ -4,11 +4,19 @@ Writes go through Spark's file commit protocol, so a failed job leaves no partia
 table behind; the overwrite of a table is, however, not atomic for readers, and an
 append is only safe with one writer per table. Hash keys hold about one value per
 row, so tables are not partitioned by them.
+
+With ``buckets`` set, each table is stored bucketed (and sorted) on its unique key
+and registered in a catalog database kept inside the vault folder. Incremental
+refresh anti-joins every batch against the stored keys; on a bucketed table Spark
+reads the stored side bucket by bucket and shuffles only the batch, so a pass
+costs a scan of the stored keys instead of a shuffle of them. A new session
+re-registers the tables from their files on first use.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import hashlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -18,27 +26,95 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_THREADS = 8
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class VaultStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.database = "hashvault_" + hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> None:
+    def table_name(self, name: str) -> str:
+        return f"{_quote(self.database)}.{_quote(name)}"
+
+    def _bucketed(self, key: Sequence[str] | None) -> bool:
+        return bool(self.buckets) and bool(key)
+
+    def _ensure_database(self) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} LOCATION '{self.root}/_catalog'"
+        )
+
+    def _registered(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def _register(self, name: str, schema, key: Sequence[str]) -> None:
+        """Declare the stored files of ``name`` as a bucketed table (a new session)."""
+        self._ensure_database()
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        keys = ", ".join(_quote(k) for k in key)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({columns}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {int(self.buckets)} BUCKETS "
+            f"LOCATION '{self.path(name)}'"
+        )
+
+    def _save(self, df: DataFrame, name: str, key: Sequence[str], mode: str) -> None:
+        self._ensure_database()
+        if mode == "append" and not self._registered(name):
+            try:
+                stored = self.spark.read.parquet(self.path(name)).schema
+            except AnalysisException:
+                stored = None
+            if stored is not None:
+                self._register(name, stored, key)
+        (
+            df.write.mode(mode)
+            .format("parquet")
+            .bucketBy(int(self.buckets), *key)
+            .sortBy(*key)
+            .option("path", self.path(name))
+            .saveAsTable(self.table_name(name))
+        )
+
+    def write(self, df: DataFrame, name: str, key: Sequence[str] | None = None) -> None:
         """Store ``df`` as table ``name``, replacing whatever was stored there."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        if self._bucketed(key):
+            self._save(df, name, key, "overwrite")
+        else:
+            df.write.mode("overwrite").parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))
+    def append(self, df: DataFrame, name: str, key: Sequence[str] | None = None) -> None:
+        if self._bucketed(key):
+            self._save(df, name, key, "append")
+        else:
+            df.write.mode("append").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        if self.buckets and self._registered(name):
+            # Another session (a streaming micro-batch) may have appended files since
+            # this session last listed the table.
+            self.spark.catalog.refreshTable(self.table_name(name))
+            return self.spark.table(self.table_name(name))
         return self.spark.read.parquet(self.path(name))
 
+    def read_keys(self, name: str, key: Sequence[str]) -> DataFrame:
+        """The stored key columns, read bucket by bucket when the table is bucketed."""
+        if self._bucketed(key) and not self._registered(name):
+            self._register(name, self.spark.read.parquet(self.path(name)).schema, key)
+        return self.read(name).select(*key)
+
     def exists(self, name: str) -> bool:
+        if self.buckets and self._registered(name):
+            return True
         try:
-            self.read(name)
+            self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return False
         return True
@@ -48,9 +124,10 @@ class VaultStore:
 
     def register_views(self, names: Iterable[str]) -> list[str]:
         """Register stored tables as temporary views under their names, for SQL users."""
+        names = list(names)
         for name in names:
             self.read(name).createOrReplaceTempView(name)
-        return list(names)
+        return names
 
 
 def run_concurrently(tasks: Mapping[str, Callable[[], object]], threads: int = DEFAULT_THREADS):

@@ -128,3 +128,37 @@ def test_daily_refresh_resumes_after_a_stop_inside_a_batch(spark, scratch):
     got = sorted(tuple(r) for r in stored_row_keys_with_load(SPECS, store).collect())
     assert got == _expected_with_load(spark, srcs)
     assert refresh_incremental(SPECS, srcs, store) == []
+
+
+def test_bucketed_store_gives_the_same_vault_and_survives_a_new_catalog(spark, tmp_path):
+    srcs = sources(spark)
+    store = VaultStore(spark, str(tmp_path / "bucketed"), buckets=4)
+    refresh_incremental(SPECS, srcs, store, until=dt.date(2024, 1, 2))
+    # A new session knows nothing of the tables: drop the catalog entries (the files
+    # stay, the tables are external) and carry on with a new store object.
+    for s in SPECS:
+        spark.sql(f"DROP TABLE IF EXISTS {store.table_name(s.name)}")
+    again = VaultStore(spark, str(tmp_path / "bucketed"), buckets=4)
+    refresh_incremental(SPECS, srcs, again)
+    got = sorted(tuple(r) for r in stored_row_keys_with_load(SPECS, again).collect())
+    assert got == _expected_with_load(spark, srcs)
+
+
+def test_bucketed_anti_join_shuffles_only_the_batch(spark, tmp_path):
+    from hashvault.plans.build import build_entity
+    from hashvault.plans.refresh import missing_rows
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        srcs = sources(spark)
+        store = VaultStore(spark, str(tmp_path / "b"), buckets=4)
+        spec = models.HUB_ORDER
+        store.write(build_entity(spec, srcs["RAW_ORDERS"], load_ts=LOAD), spec.name, spec.unique_key)
+        new = missing_rows(spec, build_entity(spec, srcs["RAW_ORDERS"], load_ts=LOAD), store)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan
+        stored_side = plan.split("SortMergeJoin")[1]
+        assert stored_side.count("Exchange hashpartitioning(HK_H_HUB_ORDER") == 1
+        assert new.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
