@@ -3,7 +3,7 @@
 A vault hash is the hex digest of the text of one or more columns. Each value is
 cast to text, NULL becomes the empty string, and the texts are joined by ``|`` in
 the order given. Nothing is trimmed, case-folded or escaped, so the text is a
-byte-exact contract: ``('a|b', 'c')`` and ``('a', 'b|c')`` share a digest, NULL and
+byte-exact rule: ``('a|b', 'c')`` and ``('a', 'b|c')`` share a digest, NULL and
 ``''`` share a digest, and swapping two columns changes the digest.
 
 Everything here builds a plain Spark ``Column`` from built-in functions, so the

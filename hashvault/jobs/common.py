@@ -36,6 +36,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return new_run_dir(spark, purpose)
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The plain-SQL statement of what a job returns, for cross-checking in tests."""
     return (SQL_DIR / f"{name}.sql").read_text()

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from hashvault.jobs import analysis, builds, refreshes, scripts, tables
-from hashvault.jobs.common import reference_sql
+from hashvault.jobs.common import job_sql
 
 VIEWS = ["raw_customers", "raw_orders", "raw_products", "vault_entities", "events"]
 
@@ -87,9 +87,9 @@ def run_sql(folder, sql):
 
 
 @pytest.mark.parametrize("job,sql_name", JOBS, ids=[f"{j.__name__}" for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, small_dir, job, sql_name):
+def test_job_matches_its_sql(spark, small_dir, job, sql_name):
     got = job(spark, small_dir)
-    columns, expected = run_sql(small_dir, reference_sql(sql_name))
+    columns, expected = run_sql(small_dir, job_sql(sql_name))
     assert got.columns == columns
     a = sorted((tuple(norm(x) for x in r) for r in got.collect()), key=repr)
     b = sorted((tuple(norm(x) for x in r) for r in expected), key=repr)
@@ -117,12 +117,12 @@ def test_approx_counts_within_five_percent(spark, small_dir):
 def test_create_satellite_script_counts(spark, small_dir):
     run = scripts.run_create_satellite(spark, small_dir)
     got = {r["TABLE_NAME"]: r["ROWS"] for r in run.result.collect()}
-    _, expected = run_sql(small_dir, reference_sql("script_row_counts"))
+    _, expected = run_sql(small_dir, job_sql("script_row_counts"))
     assert got == dict(expected)
     assert {r["TABLE_NAME"] for r in run.reports["stored tables"].collect()} == set(got)
 
 
-def test_every_reference_sql_file_is_used():
+def test_every_sql_file_is_used():
     folder = os.path.join(os.path.dirname(tables.__file__), "sql")
     names = {f[:-4] for f in os.listdir(folder) if f.endswith(".sql")}
     assert names == {n for _, n in JOBS}
