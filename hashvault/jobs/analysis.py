@@ -198,6 +198,68 @@ def hub_keys_first_seen(spark: SparkSession, landing_root: str) -> DataFrame:
     return _stack(parts)
 
 
+# A hub key is overdue when its source has not delivered it for this long before the
+# last landing time of that source.
+OVERDUE_AFTER_DAYS = 30
+
+
+def hub_keys_last_seen(spark: SparkSession, landing_root: str) -> DataFrame:
+    """For every hub key: first and last landing time, rows delivered, and whether overdue.
+
+    A key is overdue when its last delivery is more than ``OVERDUE_AFTER_DAYS`` before
+    the latest landing time of its source: a candidate for a soft delete.
+    """
+    sources = raw_sources(spark, landing_root)
+    parts = []
+    for spec in HUBS:
+        src = source_for(spec, sources)
+        # The source's latest landing time: one value, read as a literal.
+        latest = src.agg(F.max(LANDED_AT).cast("string")).first()[0]
+        span = history.seen_span(src, spec.keys, LANDED_AT).withColumn(
+            "__latest", F.lit(latest).cast("timestamp_ntz")
+        )
+        parts.append(
+            span.select(
+                F.lit(spec.name).alias("TABLE_NAME"),
+                hash_columns(list(spec.keys)).alias("ROW_KEY"),
+                F.col("FIRST_SEEN").alias("FIRST_LANDED_AT"),
+                F.col("LAST_SEEN").alias("LAST_LANDED_AT"),
+                "ROWS",
+                (F.col("LAST_SEEN") < F.col("__latest") - F.expr(f"INTERVAL {OVERDUE_AFTER_DAYS} DAYS")).alias(
+                    "OVERDUE"
+                ),
+            )
+        )
+    return _stack(parts)
+
+
+def order_customer_effectivity(spark: SparkSession, landing_root: str) -> DataFrame:
+    """When each order-customer link was in force, from the deliveries in landing order.
+
+    Per order, a new period starts whenever a delivery names a different customer
+    than the one before (guest deliveries without a customer are skipped); each
+    period runs until the next starts. Orders re-assigned to another customer show
+    several periods.
+    """
+    orders = landing(spark, landing_root).read("RAW_ORDERS").where(
+        F.col("ORDER_ID").isNotNull() & F.col("CUSTOMER_ID").isNotNull()
+    )
+    pairs = orders.select(
+        "ORDER_ID",
+        "CUSTOMER_ID",
+        hash_columns(["ORDER_ID", "CUSTOMER_ID"]).alias("HK_L_LINK_ORDER_CUSTOMER"),
+        LANDED_AT,
+    )
+    changes = history.change_log(pairs, ["ORDER_ID"], "HK_L_LINK_ORDER_CUSTOMER", LANDED_AT, ["CUSTOMER_ID"])
+    periods = history.timeline(
+        changes, ["ORDER_ID"], LANDED_AT, "HK_L_LINK_ORDER_CUSTOMER",
+        valid_from="EFFECTIVE_FROM", valid_to="EFFECTIVE_TO",
+    )
+    return periods.select(
+        "HK_L_LINK_ORDER_CUSTOMER", "ORDER_ID", "CUSTOMER_ID", "EFFECTIVE_FROM", "EFFECTIVE_TO", "IS_CURRENT"
+    )
+
+
 def vault_growth_by_day(spark: SparkSession, landing_root: str) -> DataFrame:
     """New keys and states per table per landing day (by each key's first yielding row)."""
     sources = raw_sources(spark, landing_root)

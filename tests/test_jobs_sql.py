@@ -62,6 +62,8 @@ JOBS = [
     (analysis.order_state_monthly, "order_state_monthly"),
     (analysis.order_current_state, "order_current_state"),
     (analysis.hub_keys_first_seen, "hub_keys_first_seen"),
+    (analysis.hub_keys_last_seen, "hub_keys_last_seen"),
+    (analysis.order_customer_effectivity, "order_customer_effectivity"),
     (analysis.vault_growth_by_day, "vault_growth_by_day"),
 ]
 
