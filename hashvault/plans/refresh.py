@@ -171,6 +171,10 @@ def apply_days(
     day. Keys already stored are skipped, so the pass can be repeated safely.
     """
 
+    script_style = [s.name for s in specs if s.style != "vault"]
+    if script_style:
+        raise ValueError(f"daily batches stamp LOAD_TS; {script_style} use script audit columns")
+
     def one(spec: EntitySpec):
         rows = landed_on(source_for(spec, sources), first_day, last_day).withColumn(
             BATCH_DAY, F.to_date(F.col(LANDED_AT))

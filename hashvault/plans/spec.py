@@ -76,10 +76,16 @@ class EntitySpec:
 
     @property
     def label(self) -> str:
-        """Value of the record-source audit column."""
+        """Value of the record-source audit column.
+
+        Vault style: the last part of the source name as written; script style: the
+        full source name.
+        """
         if self.record_source:
             return self.record_source
-        return self.source_table if self.style == "vault" else self.source
+        if self.style == "vault":
+            return self.source.strip().split(".")[-1].strip()
+        return self.source
 
     @property
     def first_hash(self) -> str:

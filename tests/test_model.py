@@ -69,3 +69,9 @@ def test_model_table_gives_the_standard_specs(spark, small_dir):
         )
         if std.kind == "link":
             assert got.link_hub_hashes == std.link_hub_hashes
+
+
+def test_record_source_is_the_last_part_as_written():
+    row = dict(GOOD[0], SOURCE_TABLE="lake.landing.Raw_Orders")
+    (hub,) = specs_from_rows([row])
+    assert hub.label == "Raw_Orders" and hub.source_table == "RAW_ORDERS"
