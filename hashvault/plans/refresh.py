@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hashvault.functions.audit import load_time
 from hashvault.plans.build import build_entity, row_keys, source_for, vault_row_keys
 from hashvault.plans.spec import EntitySpec
 from hashvault.plans.store import DEFAULT_THREADS, VaultStore, run_concurrently
@@ -262,18 +261,3 @@ def stored_row_keys_with_load(specs: Sequence[EntitySpec], store: VaultStore) ->
         out = out.unionByName(p)
     return out
 
-
-__all__ = [
-    "apply_batch",
-    "apply_days",
-    "completed_days",
-    "landing_days",
-    "load_time",
-    "missing_rows",
-    "refresh_full",
-    "refresh_incremental",
-    "refresh_selected",
-    "select_specs",
-    "stored_row_keys",
-    "stored_row_keys_with_load",
-]
