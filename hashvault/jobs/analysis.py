@@ -61,14 +61,14 @@ def vault_hash_collisions(spark: SparkSession, landing_root: str) -> DataFrame:
         if spec.kind == "hub":
             parts.append(
                 checks.hash_collisions(
-                    src, spec.name, spec.keys, list(spec.keys),
+                    src, spec.name, list(spec.keys),
                     group_hash=hash_columns(list(spec.keys)),
                 )
             )
         else:
             parts.append(
                 checks.hash_collisions(
-                    src, spec.name, spec.keys, list(spec.payload),
+                    src, spec.name, list(spec.payload),
                     group_hash=hash_columns(list(spec.keys)),
                     hashdiff=hash_columns(list(spec.payload)),
                 )

@@ -187,7 +187,6 @@ def freshness(
 def hash_collisions(
     df: DataFrame,
     table_name: str,
-    hash_cols: Sequence[str | Column],
     value_cols: Sequence[str],
     *,
     group_hash: Column,
@@ -197,8 +196,8 @@ def hash_collisions(
 
     ``group_hash`` (and ``hashdiff`` for satellites) identify the stored row; the
     distinct tuples of ``value_cols`` behind each are counted, NULL and '' apart.
-    The digest is not recomputed to compare: tuples are grouped by their hash text,
-    which is what the digest is taken over.
+    Tuples are deduplicated first (map-side combine), so only distinct tuples reach
+    the count per hash.
     """
     hd = hashdiff if hashdiff is not None else F.lit(None).cast("string")
     tuples = df.select(

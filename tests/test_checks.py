@@ -67,7 +67,7 @@ def test_hash_collisions_see_null_versus_empty_and_pipes(spark):
     df = customers(spark).where(F.col("CUSTOMER_ID").isNotNull())
     payload = ["FIRST_NAME", "LAST_NAME"]
     out = checks.hash_collisions(
-        df, "SAT", ["CUSTOMER_ID"], payload,
+        df, "SAT", payload,
         group_hash=hash_columns(["CUSTOMER_ID"]), hashdiff=hash_columns(payload),
     )
     assert sorted(r["VARIANTS"] for r in out.collect()) == [2, 2]
