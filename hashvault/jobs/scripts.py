@@ -58,6 +58,7 @@ def run_deploy(spark: SparkSession, landing_root: str) -> ScriptRun:
 
 
 def deploy_customer_scripts(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Row counts of the stored script-style customer hub and satellite after set-up."""
     return run_deploy(spark, landing_root).result
 
 
@@ -81,6 +82,7 @@ def run_create_satellite(spark: SparkSession, landing_root: str) -> ScriptRun:
 
 
 def create_satellite_script(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Row counts after creating the creation-date-ordered customer satellite."""
     return run_create_satellite(spark, landing_root).result
 
 
@@ -98,5 +100,6 @@ def run_verify(spark: SparkSession, landing_root: str) -> ScriptRun:
 
 
 def verify_vault_scripts(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Stored customer hub keys with their source label (the verification listing)."""
     return run_verify(spark, landing_root).result
 
