@@ -90,6 +90,7 @@ class LandingZone:
         self.root = root.rstrip("/")
         self.schemas = dict(RAW_SCHEMAS if schemas is None else schemas)
         self.suffix = suffix
+        self._verified: dict[str, T.StructType] = {}
 
     def path(self, source_name: str) -> str:
         return f"{self.root}/{table_of(source_name).lower()}{self.suffix}"
@@ -125,8 +126,18 @@ class LandingZone:
         return declared
 
     def read(self, source_name: str, verify: bool = True) -> DataFrame:
-        """Read a source with its declared schema; every row and value as delivered."""
-        schema = self.verify(source_name) if verify else self.declared_schema(source_name)
+        """Read a source with its declared schema; every row and value as delivered.
+
+        The stored schema is checked once per source and zone; later reads of the same
+        source skip the extra listing of its files.
+        """
+        table = table_of(source_name)
+        if not verify:
+            schema = self.declared_schema(source_name)
+        elif table in self._verified:
+            schema = self._verified[table]
+        else:
+            schema = self._verified[table] = self.verify(source_name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
