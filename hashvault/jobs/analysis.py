@@ -276,7 +276,7 @@ def vault_growth_by_day(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def approx_key_counts(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Estimated distinct non-NULL values per source key column (HyperLogLog++)."""
+    """Estimated distinct non-NULL values per source key column (HLL sketches)."""
     sources = raw_sources(spark, landing_root)
     return checks.approx_distinct_keys(
         {name: (sources[name], cols) for name, cols in KEY_COLUMNS.items()}

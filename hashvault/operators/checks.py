@@ -9,10 +9,12 @@ driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hashvault.functions.hashing import as_column
 
@@ -242,18 +244,42 @@ def key_variants(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def sketch_size(rsd: float) -> int:
+    """``lgConfigK`` of an HLL sketch whose relative standard error is at most ``rsd``.
+
+    The error of an HLL sketch with 2^k registers is about 1.04 / sqrt(2^k).
+    """
+    if not 0 < rsd < 1:
+        raise ValueError("rsd must be in (0, 1)")
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
+def _sketchable(df: DataFrame, column: str) -> Column:
+    """The column as a type the HLL sketch accepts (integers, strings and bytes as they are)."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return F.col(column)
+    return F.col(column).cast("string")
+
+
 def approx_distinct_keys(
     tables: Mapping[str, tuple[DataFrame, Sequence[str]]], rsd: float = 0.01
 ) -> DataFrame:
-    """Estimated distinct non-NULL values per key column (HyperLogLog++).
+    """Estimated distinct non-NULL values per key column (HLL sketches).
 
     ``tables`` maps a source name to ``(table, columns)``; one pass per source.
-    ``rsd`` is the target relative standard deviation of the estimate.
+    ``rsd`` is the target relative standard error of the estimate. Each task builds
+    one small fixed-size sketch per column (strings hashed exactly, case and blanks
+    included) and the sketches are merged, so nothing grows with the data.
     """
+    k = sketch_size(rsd)
     parts = []
     for name, (df, columns) in tables.items():
         est = df.agg(
-            *[F.approx_count_distinct(c, rsd).alias(f"c{i}") for i, c in enumerate(columns)]
+            *[
+                F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), k)).alias(f"c{i}")
+                for i, c in enumerate(columns)
+            ]
         )
         parts.append(
             est.select(

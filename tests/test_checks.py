@@ -92,6 +92,19 @@ def test_approx_distinct_within_five_percent(spark):
     assert got["n"] == 0
 
 
+def test_approx_distinct_keeps_case_and_blanks_apart(spark):
+    rows = [("WEB",), ("web",), (" WEB",), ("WEB ",), ("WEB",), (None,)]
+    df = spark.createDataFrame(rows, "k string").withColumn("d", F.lit("1.50").cast("decimal(12,2)"))
+    got = {r["COLUMN_NAME"]: r["APPROX_KEYS"] for r in checks.approx_distinct_keys({"S": (df, ["k", "d"])}).collect()}
+    assert got == {"k": 4.0, "d": 1.0}
+
+
+def test_sketch_size_follows_the_error_bound():
+    assert checks.sketch_size(0.01) == 14
+    assert checks.sketch_size(0.5) == 4
+    assert checks.sketch_size(0.0001) == 21
+
+
 def test_source_report(spark):
     r = checks.source_report({"RAW_PRODUCTS": products(spark)}).first()
     assert (r["ROW_COUNT"], r["COLUMN_NAMES"], r["HAS_ROWS"]) == (5, ["PRODUCT_ID", "SUPPLIER_ID", "LANDED_AT"], True)
