@@ -89,9 +89,15 @@ def run_sql(folder, sql):
 
 
 @pytest.mark.parametrize("job,sql_name", JOBS, ids=[f"{j.__name__}" for j, _ in JOBS])
-def test_job_matches_its_sql(spark, small_dir, job, sql_name):
-    got = job(spark, small_dir)
-    columns, expected = run_sql(small_dir, job_sql(sql_name))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_matches_its_sql(spark, data_dir, folder, job, sql_name):
+    # "odd" holds a small copy of the landing tables with extra NULLs, repeated rows
+    # and repeated keys.
+    landing_root = os.path.join(data_dir, folder)
+    if not os.path.isdir(landing_root):
+        pytest.skip(f"no {folder} folder")
+    got = job(spark, landing_root)
+    columns, expected = run_sql(landing_root, job_sql(sql_name))
     assert got.columns == columns
     a = sorted((tuple(norm(x) for x in r) for r in got.collect()), key=repr)
     b = sorted((tuple(norm(x) for x in r) for r in expected), key=repr)
