@@ -133,6 +133,7 @@ def apply_batch(
     appended: dict[str, DataFrame] = {}
 
     def one(spec: EntitySpec):
+        existed = store.exists(spec.name)
         new = missing_rows(
             spec,
             build_entity(spec, source_for(spec, batch), load_ts=load_ts, algorithm=algorithm),
@@ -141,7 +142,7 @@ def apply_batch(
         if report:
             new = new.checkpoint(eager=True)
             appended[spec.name] = new
-        store.append(new, spec.name, spec.unique_key)
+        store.append(new, spec.name, spec.unique_key, by_bucket=existed)
 
     run_concurrently({s.name: (lambda s=s: one(s)) for s in specs}, threads)
     if report:
@@ -180,7 +181,8 @@ def apply_days(
         )
         built = build_entity(spec, rows, load_ts=None, algorithm=algorithm, earliest=BATCH_DAY)
         stamped = built.withColumn("LOAD_TS", _midnight_after(F.col(BATCH_DAY))).drop(BATCH_DAY)
-        store.append(missing_rows(spec, stamped, store), spec.name, spec.unique_key)
+        existed = store.exists(spec.name)
+        store.append(missing_rows(spec, stamped, store), spec.name, spec.unique_key, by_bucket=existed)
 
     run_concurrently({s.name: (lambda s=s: one(s)) for s in specs}, threads)
 

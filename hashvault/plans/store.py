@@ -65,7 +65,9 @@ class VaultStore:
             f"LOCATION '{self.path(name)}'"
         )
 
-    def _save(self, df: DataFrame, name: str, key: Sequence[str], mode: str) -> None:
+    def _save(
+        self, df: DataFrame, name: str, key: Sequence[str], mode: str, by_bucket: bool = False
+    ) -> None:
         self._ensure_database()
         if mode == "append" and not self._registered(name):
             try:
@@ -74,6 +76,12 @@ class VaultStore:
                 stored = None
             if stored is not None:
                 self._register(name, stored, key)
+        # One task per bucket, so each write adds one file per bucket instead of one per
+        # task and bucket (Spark's bucket id is the same hash as this partitioning).
+        # Rows that come out of a shuffled join with this bucketed table are laid out
+        # like that already.
+        if not by_bucket:
+            df = df.repartition(int(self.buckets), *key)
         (
             df.write.mode(mode)
             .format("parquet")
@@ -90,9 +98,17 @@ class VaultStore:
         else:
             df.write.mode("overwrite").parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str, key: Sequence[str] | None = None) -> None:
+    def append(
+        self, df: DataFrame, name: str, key: Sequence[str] | None = None, *, by_bucket: bool = False
+    ) -> None:
+        """Add ``df`` to table ``name``.
+
+        ``by_bucket`` says that ``df`` comes out of a join with this table's stored
+        keys, so a shuffled join has already placed each bucket's rows in one task and
+        no extra shuffle is needed to keep one file per bucket and write.
+        """
         if self._bucketed(key):
-            self._save(df, name, key, "append")
+            self._save(df, name, key, "append", by_bucket=by_bucket)
         else:
             df.write.mode("append").parquet(self.path(name))
 

@@ -162,3 +162,44 @@ def test_bucketed_anti_join_shuffles_only_the_batch(spark, tmp_path):
         assert new.count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_bucketed_write_adds_one_file_per_bucket(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    store = VaultStore(spark, str(tmp_path / "files"), buckets=4)
+    rows = spark.range(0, 2000, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("HK"))
+    store.write(rows, "T", ["HK"])
+    store.append(spark.range(2000, 2100, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("HK")), "T", ["HK"])
+    files = [f for f in os.listdir(store.path("T")) if f.endswith(".parquet")]
+    assert len(files) <= 8
+    back = store.read("T")
+    assert back.count() == 2100
+    # Each file holds only rows of its own bucket.
+    per_file = back.select(F.input_file_name().alias("f"), F.pmod(F.hash("HK"), F.lit(4)).alias("b"))
+    assert per_file.groupBy("f").agg(F.count_distinct("b").alias("n")).where("n > 1").count() == 0
+
+
+def test_append_after_a_shuffled_anti_join_adds_one_file_per_bucket(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    def keys(lo, hi):
+        return spark.range(lo, hi, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("HK"))
+
+    store = VaultStore(spark, str(tmp_path / "aligned"), buckets=4)
+    store.write(keys(0, 2000), "T", ["HK"])
+    before = {f for f in os.listdir(store.path("T")) if f.endswith(".parquet")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = keys(1500, 3000).join(store.read_keys("T", ["HK"]), ["HK"], "left_anti")
+        store.append(new, "T", ["HK"], by_bucket=True)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    added = {f for f in os.listdir(store.path("T")) if f.endswith(".parquet")} - before
+    assert 0 < len(added) <= 4
+    assert store.read("T").count() == 3000
+    assert store.read("T").select("HK").distinct().count() == 3000
