@@ -63,6 +63,7 @@ def vault_hash_collisions(spark: SparkSession, landing_root: str) -> DataFrame:
                 checks.hash_collisions(
                     src, spec.name, list(spec.keys),
                     group_hash=hash_columns(list(spec.keys)),
+                    inputs=list(spec.keys),
                 )
             )
         else:
@@ -71,6 +72,7 @@ def vault_hash_collisions(spark: SparkSession, landing_root: str) -> DataFrame:
                     src, spec.name, list(spec.payload),
                     group_hash=hash_columns(list(spec.keys)),
                     hashdiff=hash_columns(list(spec.payload)),
+                    inputs=list(spec.keys) + list(spec.payload),
                 )
             )
     return _stack(parts)

@@ -193,16 +193,22 @@ def hash_collisions(
     *,
     group_hash: Column,
     hashdiff: Column | None = None,
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Hash values that stand for two or more distinct value tuples.
 
     ``group_hash`` (and ``hashdiff`` for satellites) identify the stored row; the
     distinct tuples of ``value_cols`` behind each are counted, NULL and '' apart.
-    Tuples are deduplicated first (map-side combine), so only distinct tuples reach
-    the count per hash.
+    ``inputs`` names every column the hash expressions read: the distinct tuples of
+    those and ``value_cols`` are taken first (map-side combine), so each digest is
+    computed once per distinct tuple instead of once per row. Tuples are deduplicated
+    again after hashing, so only distinct (hash, values) tuples reach the count.
     """
     hd = hashdiff if hashdiff is not None else F.lit(None).cast("string")
-    tuples = df.select(
+    source = df
+    if inputs:
+        source = df.select(*dict.fromkeys([*inputs, *value_cols])).distinct()
+    tuples = source.select(
         group_hash.alias("ROW_KEY"), hd.alias("HASHDIFF"), *[F.col(c) for c in value_cols]
     ).distinct()
     return (

@@ -71,6 +71,13 @@ def test_hash_collisions_see_null_versus_empty_and_pipes(spark):
         group_hash=hash_columns(["CUSTOMER_ID"]), hashdiff=hash_columns(payload),
     )
     assert sorted(r["VARIANTS"] for r in out.collect()) == [2, 2]
+    # Deduplicating the input columns first finds the same collisions.
+    first = checks.hash_collisions(
+        df, "SAT", payload,
+        group_hash=hash_columns(["CUSTOMER_ID"]), hashdiff=hash_columns(payload),
+        inputs=["CUSTOMER_ID", *payload],
+    )
+    assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in out.collect())
 
 
 def test_key_variants(spark):
