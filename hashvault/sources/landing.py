@@ -10,7 +10,10 @@ looked at).
 The landing zone is append-only: each row carries ``LANDED_AT``. A snapshot of a
 source as it stood at some moment, or the slice that landed in one window, is a
 filter on that column, which Spark pushes into the Parquet scan as row-group
-statistics.
+statistics. A large landing folder is usually also partitioned by landing day
+(``raw_orders/LANDED_DATE=2024-01-31/...``); that column is accepted beside the
+declared ones, and the slices filter on it as well, so a window reads only the
+folders of its days instead of every file's footer.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LANDED_AT = "LANDED_AT"
+# Optional partition column of a landing folder: the calendar day of LANDED_AT.
+LANDED_DATE = "LANDED_DATE"
 
 # Declared schemas of the raw sources, in stored column order.
 RAW_SCHEMAS: dict[str, T.StructType] = {
@@ -118,7 +123,9 @@ class LandingZone:
                     f"{field.name} is {found_fields[field.name].simpleString()}, "
                     f"declared {field.dataType.simpleString()}"
                 )
-        extra = [n for n in found_fields if n not in declared.fieldNames()]
+        if LANDED_DATE in found_fields and not isinstance(found_fields[LANDED_DATE], T.DateType):
+            problems.append(f"partition column {LANDED_DATE} is {found_fields[LANDED_DATE].simpleString()}, not date")
+        extra = [n for n in found_fields if n not in declared.fieldNames() and n != LANDED_DATE]
         if extra:
             problems.append(f"undeclared column(s) {extra}")
         if problems:
@@ -181,25 +188,41 @@ def _ts(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def _day_of(moment) -> Column:
+    return F.to_date(_ts(moment))
+
+
+def _with_days(df: DataFrame, condition: Column, days: Column | None) -> DataFrame:
+    """Filter on ``LANDED_AT``; on a day-partitioned source, also on its day folders."""
+    if days is not None and LANDED_DATE in df.columns:
+        condition = condition & days
+    return df.where(condition)
+
+
 def landed_before(df: DataFrame, moment) -> DataFrame:
     """The source as it stood just before ``moment``: rows landed strictly earlier."""
-    return df.where(F.col(LANDED_AT) < _ts(moment))
+    day = F.col(LANDED_DATE)
+    return _with_days(df, F.col(LANDED_AT) < _ts(moment), day <= _day_of(moment))
 
 
 def landed_from(df: DataFrame, moment) -> DataFrame:
     """Rows landed at or after ``moment``."""
-    return df.where(F.col(LANDED_AT) >= _ts(moment))
+    day = F.col(LANDED_DATE)
+    return _with_days(df, F.col(LANDED_AT) >= _ts(moment), day >= _day_of(moment))
 
 
 def landed_until(df: DataFrame, moment) -> DataFrame:
     """Rows landed at or before ``moment``."""
-    return df.where(F.col(LANDED_AT) <= _ts(moment))
+    day = F.col(LANDED_DATE)
+    return _with_days(df, F.col(LANDED_AT) <= _ts(moment), day <= _day_of(moment))
 
 
 def landed_on(df: DataFrame, first_day: dt.date, last_day: dt.date | None = None) -> DataFrame:
     """Rows that landed on the calendar days ``first_day`` .. ``last_day`` (inclusive)."""
     last_day = last_day or first_day
-    return df.where(
-        (F.col(LANDED_AT) >= _ts(first_day))
-        & (F.col(LANDED_AT) < _ts(last_day + dt.timedelta(days=1)))
+    day = F.col(LANDED_DATE)
+    return _with_days(
+        df,
+        (F.col(LANDED_AT) >= _ts(first_day)) & (F.col(LANDED_AT) < _ts(last_day + dt.timedelta(days=1))),
+        (day >= F.lit(first_day)) & (day <= F.lit(last_day)),
     )

@@ -46,3 +46,38 @@ def test_stored_tables_as_sql_views(spark, small_dir, tmp_path):
     store.write(hub, "HUB_PRODUCT")
     store.register_views(["HUB_PRODUCT"])
     assert spark.sql("SELECT count(*) AS n FROM HUB_PRODUCT").first()["n"] == hub.count()
+
+
+def test_day_partitioned_landing_folder_prunes_and_gives_the_same_vault(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from hashvault.plans import models
+    from hashvault.plans.refresh import refresh_incremental, stored_row_keys_with_load
+    from hashvault.plans.store import VaultStore
+    from hashvault.sources.landing import LANDED_DATE, landed_on, landed_until
+
+    flat = LandingZone(spark, small_dir)
+    root = tmp_path / "landing"
+    for name in ("RAW_CUSTOMERS", "RAW_ORDERS", "RAW_PRODUCTS"):
+        flat.read(name).withColumn(LANDED_DATE, F.to_date("LANDED_AT")).write.partitionBy(
+            LANDED_DATE
+        ).parquet(str(root / name.lower()))
+    parted = LandingZone(spark, str(root), suffix="")
+    orders = parted.read("RAW_ORDERS")
+    assert LANDED_DATE in orders.columns
+
+    window = landed_on(orders, dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(LANDED_DATE" in plan
+    assert window.count() == landed_on(flat.read("RAW_ORDERS"), dt.date(2024, 2, 1), dt.date(2024, 2, 29)).count()
+    until = "2024-03-15 12:00:00"
+    assert landed_until(orders, until).count() == landed_until(flat.read("RAW_ORDERS"), until).count()
+
+    def vault(zone, folder):
+        store = VaultStore(spark, str(tmp_path / folder))
+        refresh_incremental(models.RAW_VAULT, zone.sources(), store, days_per_pass=31)
+        return sorted(tuple(r) for r in stored_row_keys_with_load(models.RAW_VAULT, store).collect())
+
+    assert vault(parted, "v-parted") == vault(flat, "v-flat")
