@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from hashvault.plans.build import build_entity, row_keys, source_for, vault_row_keys
 from hashvault.plans.spec import EntitySpec
 from hashvault.plans.store import DEFAULT_THREADS, VaultStore, run_concurrently
-from hashvault.sources.landing import LANDED_AT, landed_on
+from hashvault.sources.landing import LANDED_AT, LANDED_DATE, landed_on
 
 BATCH_LOG = "_batch_log"
 BATCH_DAY = "__hv_batch_day"
@@ -190,11 +190,14 @@ def apply_days(
 def landing_days(sources: Iterable[DataFrame], until: dt.date | None = None) -> list[dt.date]:
     """Calendar days on which any of the sources received rows, oldest first.
 
-    The list is bounded by the calendar span of the landing zone, not by its size.
+    The list is bounded by the calendar span of the landing zone, not by its size. A
+    source partitioned by landing day gives its days from the partition column, so
+    no column data is read.
     """
     days = None
     for df in sources:
-        d = df.select(F.to_date(F.col(LANDED_AT)).alias("DAY")).where(F.col("DAY").isNotNull())
+        day = F.col(LANDED_DATE) if LANDED_DATE in df.columns else F.to_date(F.col(LANDED_AT))
+        d = df.select(day.alias("DAY")).where(F.col("DAY").isNotNull())
         days = d if days is None else days.unionByName(d)
     if days is None:
         return []
