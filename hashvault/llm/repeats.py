@@ -105,7 +105,7 @@ def _node_rows(documents: DataFrame, window: int, node: int) -> DataFrame:
 def _repeated_nodes(rows: DataFrame) -> DataFrame:
     """Per document with repeated nodes: their places and which of their sides never branch."""
     repeated = rows.groupBy("kmer").count().where("count > 1").select("kmer")
-    edges = rows.join(repeated, "kmer")
+    edges = saved(rows.join(repeated, "kmer"))
     sides = edges.groupBy("kmer").agg(
         (F.min("into") == F.max("into")).alias("one_into"), (F.min("out") == F.max("out")).alias("one_out")
     )

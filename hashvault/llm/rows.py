@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashvault.session import shared_dir
+from hashvault.session import new_run_dir
 
 # Joins between documents and what was found out about them use both columns.
 ROW_KEY = ["id", "text_hash"]
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows written once to the shared checkpoint folder, so that later jobs read
-    them instead of computing them again and a lost executor costs nothing."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows written once to the shared checkpoint folder and read from there, so that
+    later jobs don't compute them again and a lost executor costs nothing. The files go when
+    the application ends."""
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_run_dir(spark, "rows"))
+    df.write.parquet(path.toString())
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(path.toString())
 
 
 def row_key() -> tuple[Column, Column]:
