@@ -13,6 +13,10 @@ compared. The work then goes by groups:
 3. A group is opened only if the query's shingles in the group's union of shingles
    could still reach the threshold. In an opened group each member is compared.
 
+Unions and sets are first compared as bit tables, which hold every shingle at a hashed
+place in a fraction of its size. They bound an overlap from above, so no link is lost, and
+full shingle sets are only read for the pairs that are left.
+
 Very frequent shingles are found with a count sketch of fixed size. They come last in
 the order of rarity, and rows that still carry them are aggregated before they move.
 """
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashvault.llm.graph import components
@@ -58,19 +62,40 @@ def _set_id(found: np.ndarray) -> int:
     return int(signed(mix(np.array([np.sum(mix(found), dtype=np.uint64) + np.uint64(len(found))])))[0])
 
 
-def shingle_sets(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, text_hash, n_shingles and set_id (equal for equal shingle sets) of every document."""
+def _band(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Size classes: similar sets are of the same class or of neighbouring ones."""
+    return np.floor(np.log(np.maximum(sizes, 1)) / max(np.log(100 / percent), 1e-3)).astype(np.int32)
+
+
+def _bit_table(found: np.ndarray, level: int, percent: int) -> np.ndarray:
+    """The set as a bit table with about two bits for each shingle of a set of class `level`."""
+    longs = int(2 * (100 / percent) ** (level + 1) // 64) + 1
+    place = ((found & np.uint64(0xFFFFFFFF)) * np.uint64(64 * longs)) >> np.uint64(32)
+    bits = np.zeros(longs, dtype=np.uint64)
+    np.bitwise_or.at(bits, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return signed(bits)
+
+
+def shingle_sets(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """doc_id, text_hash, n_shingles and set_id (equal for equal shingle sets) of every
+    document, with its size class and bit tables for this class and the next."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = distinct_shingles(part.column("text"), size)
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            bands = _band(sizes, percent)
+            tables = [pa.array([_bit_table(s, b + next_, percent) for s, b in zip(sets, bands.tolist())], pa.list_(pa.int64())) for next_ in (0, 1)]
+            ids = pa.array([_set_id(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())],
-                names=["doc_id", "text_hash", "n_shingles", "set_id"],
+                [part.column("doc_id"), part.column("text_hash"), pa.array(sizes), ids, pa.array(bands), *tables],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "band", "bits", "next_bits"],
             )
 
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return source.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long")
+    return source.mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, set_id long, band int, bits array<long>, next_bits array<long>"
+    )
 
 
 def _bucket_of(hashes: np.ndarray) -> np.ndarray:
@@ -131,7 +156,7 @@ def _shared(rare: DataFrame) -> DataFrame:
         .where("low < high")
         .select("token", "set_id", "low")
     )
-    frequent = rare.where("hot").select("token", "set_id").distinct()
+    frequent = saved(rare.where("hot").select("token", "set_id").distinct())
     lows = frequent.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     return cold.union(frequent.join(lows, "token").select("token", "set_id", "low")).distinct()
 
@@ -149,30 +174,48 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             # Other texts may carry the same doc_id.
             yield batch.filter(pa.array(ids == part.column("set_id").to_numpy()))
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts.join(wanted.withColumnRenamed("doc_id", "wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
     return texts.mapInArrow(run, "set_id long, tokens array<long>").dropDuplicates(["set_id"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _count_bits(bits: Column) -> Column:
+    return F.aggregate(F.transform(bits, F.bit_count), F.lit(0), lambda total, n: total + n)
+
+
+def _most_common(bits: Column, size: Column, other: Column) -> Column:
+    """No more than so many of a set's `size` shingles can be in the other bit table."""
+    both = F.zip_with(bits, other, lambda x, y: x.bitwiseAND(y))
+    return _count_bits(both) + size - _count_bits(bits)
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose shingle sets reach the threshold."""
+    names = ["doc_id", "n_shingles", "band", "bits", "next_bits"]
+    side = lambda key: classes.select(F.col("set_id").alias(key), *(F.col(n).alias(f"{n}_{key}") for n in names))
+    table = lambda own, other: F.when(F.col(f"band_{own}") < F.col(f"band_{other}"), F.col(f"next_bits_{own}")).otherwise(F.col(f"bits_{own}"))
+    size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    near_size = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+    common = _most_common(table("a", "b"), size_a, table("b", "a"))
+    possible = near_size & ((100 + percent) * common >= percent * (size_a + size_b))
+    left = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b", "doc_id_a", "doc_id_b"))
+
+    wanted = left.select(F.col("a").alias("set_id"), F.col("doc_id_a").alias("doc_id")).union(left.select("b", "doc_id_b")).distinct()
+    sets = saved(_sets_of(documents, wanted, size))
     a = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a"))
     b = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b"))
-    size_a, size_b = F.size("tokens_a"), F.size("tokens_b")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    near_size = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-    near = near_size & (100 * common >= percent * (size_a + size_b - common))
-    return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
+    near = 100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)
+    return saved(left.select("a", "b").join(a, "a").join(b, "b").where(near).select("a", "b"))
 
 
-def _links_between_groups(shared: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, members: int) -> DataFrame:
-    """Links between sets of different components, found with the token-group matrix."""
-    # Similar sets have sizes of the same band or the next one.
-    bands = sets.select("set_id", F.floor(F.log(F.size("tokens")) / max(float(np.log(100 / percent)), 1e-6)).cast("int").alias("band"))
+def _pairs_between_groups(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int, members: int) -> DataFrame:
+    """Pairs of sets of different components that the token-group matrix leaves open."""
     placed = (
         shared.select("token", "set_id")
         .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
-        .join(bands, "set_id")
+        .join(classes.select("set_id", "band"), "set_id")
     )
     sizes = joined.groupBy("component").count()
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
@@ -193,35 +236,39 @@ def _links_between_groups(shared: DataFrame, joined: DataFrame, sets: DataFrame,
         .select("set_id", *group)
         .distinct()
     )
-    group_members = rows.select(F.col("component").alias("group"), "band", "cut", F.col("set_id").alias("member")).distinct()
+    group_members = saved(rows.select(F.col("component").alias("group"), "band", "cut", F.col("set_id").alias("member")).distinct())
+    union = lambda name: F.reduce(F.collect_list(name), F.first(name), lambda all_, one: F.zip_with(all_, one, lambda x, y: x.bitwiseOR(y)))
     unions = (
-        group_members.join(sets.withColumnRenamed("set_id", "member"), "member")
+        group_members.join(classes.select(F.col("set_id").alias("member"), "bits", "next_bits"), "member")
         .groupBy(*group)
-        .agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("group_tokens"))
+        .agg(union("bits").alias("group_bits"), union("next_bits").alias("group_next_bits"))
     )
+    asking = classes.select("set_id", "n_shingles", F.col("band").alias("own_band"), "bits", "next_bits")
+    own = F.when(F.col("own_band") < F.col("band"), F.col("next_bits")).otherwise(F.col("bits"))
+    other = F.when(F.col("band") < F.col("own_band"), F.col("group_next_bits")).otherwise(F.col("group_bits"))
     opened = (
-        queries.join(sets, "set_id")
+        queries.join(asking, "set_id")
         .join(unions, group)
-        .where(100 * F.size(F.array_intersect("tokens", "group_tokens")) >= percent * F.size("tokens"))
+        .where(100 * _most_common(own, F.col("n_shingles"), other) >= percent * F.col("n_shingles"))
         .select("set_id", *group)
     )
-    pairs = opened.join(group_members, group).select(F.col("set_id").alias("a"), F.col("member").alias("b")).distinct()
-    return _similar(pairs, sets, percent)
+    return opened.join(group_members, group).select(F.col("set_id").alias("a"), F.col("member").alias("b")).distinct()
 
 
-def _with_components(
-    documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, members: int = GROUP_MEMBERS
-) -> DataFrame:
-    ids = saved(shingle_sets(documents, size))
+def _with_components(documents: DataFrame, size: int, percent: int, members: int = GROUP_MEMBERS) -> DataFrame:
+    ids = saved(shingle_sets(documents, size, percent))
     frequencies = shingle_frequencies(documents, size)
     shared = saved(_shared(rare_shingles(documents, frequencies, size, percent)))
-    first = ids.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(shared.select("set_id").distinct(), "set_id")
-    sets = saved(_sets_of(documents, wanted, size))
+    # One row per distinct shingle set.
+    first = saved(ids.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    same = ["n_shingles", "band", "bits", "next_bits"]
+    alike = ids.select("set_id", "doc_id", *same).join(shared.select("set_id").distinct(), "set_id", "left_semi")
+    classes = saved(alike.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in same)))
     pairs = shared.where("set_id <> low").select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct()
-    links = saved(_similar(pairs, sets, percent))
-    more = _links_between_groups(shared, components(links), sets, percent, members)
-    joined = components(links.union(more)).withColumnRenamed("node", "set_id")
+    links = _similar(pairs, classes, documents, size, percent)
+    between = _pairs_between_groups(shared, components(links), classes, percent, members)
+    links = links.union(_similar(between, classes, documents, size, percent))
+    joined = components(links).withColumnRenamed("node", "set_id")
     labelled = first.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(lowest, "component").select("set_id", "component_id")
