@@ -5,7 +5,7 @@ to be similar enough, they must share a shingle among the rarest quarter of each
 (rare by one fixed order for the whole corpus), so only those rare shingles are
 compared. The work then goes by groups:
 
-1. Every class is compared with the smallest class that shares a rare shingle with it.
+1. Every class is compared with the most central class for each rare shingle it shares.
    The links found this way join most similar documents into groups.
 2. Groups are cut to a bounded number of members, and a token-group matrix holds which
    rare shingles occur in which group. A class is a query against every group of
@@ -148,17 +148,17 @@ def rare_shingles(documents: DataFrame, frequencies: np.ndarray, size: int, perc
 
 
 def _shared(rare: DataFrame) -> DataFrame:
-    """The rows (token, set_id) of shingles that several sets have, with the smallest such set."""
+    """The rows (token, set_id) of shingles that several sets have."""
     per_token = Window.partitionBy("token")
     cold = (
         rare.where("NOT hot")
         .select("token", "set_id", F.min("set_id").over(per_token).alias("low"), F.max("set_id").over(per_token).alias("high"))
         .where("low < high")
-        .select("token", "set_id", "low")
+        .select("token", "set_id")
     )
     frequent = saved(rare.where("hot").select("token", "set_id").distinct())
     lows = frequent.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    return cold.union(frequent.join(lows, "token").select("token", "set_id", "low")).distinct()
+    return cold.union(frequent.join(lows, "token").select("token", "set_id")).distinct()
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -209,6 +209,17 @@ def _similar(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: i
     return saved(left.select("a", "b").join(a, "a").join(b, "b").where(near).select("a", "b"))
 
 
+def _pairs_with_centres(shared: DataFrame) -> DataFrame:
+    """Every set with the most central set of each rare shingle that it shares. Central is
+    what has many widely shared shingles among its rarest, such as the original of many edited
+    copies, which are less like one another than like the original."""
+    spread = shared.groupBy("token").agg(F.count("*").alias("sets"))
+    weights = shared.join(spread, "token").groupBy("set_id").agg(F.sum("sets").alias("weight"))
+    weighted = shared.join(weights, "set_id")
+    centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"))
+    return shared.join(centres, "token").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+
+
 def _pairs_between_groups(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int, members: int) -> DataFrame:
     """Pairs of sets of different components that the token-group matrix leaves open."""
     placed = (
@@ -264,7 +275,7 @@ def _with_components(documents: DataFrame, size: int, percent: int, members: int
     same = ["n_shingles", "band", "bits", "next_bits"]
     alike = ids.select("set_id", "doc_id", *same).join(shared.select("set_id").distinct(), "set_id", "left_semi")
     classes = saved(alike.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in same)))
-    pairs = shared.where("set_id <> low").select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct()
+    pairs = _pairs_with_centres(shared)
     links = _similar(pairs, classes, documents, size, percent)
     between = _pairs_between_groups(shared, components(links), classes, percent, members)
     links = links.union(_similar(between, classes, documents, size, percent))
