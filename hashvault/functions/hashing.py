@@ -85,7 +85,8 @@ def with_hashdiff(
 
 
 # Types whose text is never empty and never holds the separator, so distinct
-# values always give distinct hash texts.
+# values always give distinct hash texts. Zoned timestamps are not among them: when the
+# clocks go back, two instants share one text.
 _SEPARATOR_FREE = (
     T.ByteType,
     T.ShortType,
@@ -93,7 +94,6 @@ _SEPARATOR_FREE = (
     T.LongType,
     T.DecimalType,
     T.DateType,
-    T.TimestampType,
     T.TimestampNTZType,
     T.BooleanType,
 )

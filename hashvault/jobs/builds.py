@@ -157,7 +157,8 @@ def orders_missing_product(spark: SparkSession, landing_root: str) -> DataFrame:
 def source_checks(spark: SparkSession, landing_root: str) -> DataFrame:
     """Each raw source's row count and stored column list; a missing source raises."""
     zone = landing(spark, landing_root)
-    return checks.source_report({name: zone.read(name) for name in RAW_SOURCES})
+    stored = {name: zone.stored_schema(name).fieldNames() for name in RAW_SOURCES}
+    return checks.source_report({name: zone.read(name).select(*columns) for name, columns in stored.items()})
 
 
 def built_row_keys(spark: SparkSession, landing_root: str) -> DataFrame:

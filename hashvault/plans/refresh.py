@@ -187,9 +187,13 @@ def apply_days(
     run_concurrently({s.name: (lambda s=s: one(s)) for s in specs}, threads)
 
 
-def landing_days(sources: Iterable[DataFrame], until: dt.date | None = None) -> list[dt.date]:
+def landing_days(
+    sources: Iterable[DataFrame], until: dt.date | None = None, since: dt.date | None = None
+) -> list[dt.date]:
     """Calendar days on which any of the sources received rows, oldest first.
 
+    With ``since``, only rows that landed on that day or later are read.
+
     The list is bounded by the calendar span of the landing zone, not by its size. A
     source partitioned by landing day gives its days from the partition column, so
     no column data is read.
@@ -197,6 +201,8 @@ def landing_days(sources: Iterable[DataFrame], until: dt.date | None = None) ->
     days = None
     for df in sources:
         day = F.col(LANDED_DATE) if LANDED_DATE in df.columns else F.to_date(F.col(LANDED_AT))
+        if since is not None:
+            df = landed_on(df, since, until or dt.date(9999, 12, 30))
         d = df.select(day.alias("DAY")).where(F.col("DAY").isNotNull())
         days = d if days is None else days.unionByName(d)
     if days is None:
@@ -235,26 +241,26 @@ def refresh_incremental(
 ) -> list[dt.date]:
     """Apply every daily landing batch the batch log lacks, oldest first.
 
-    Resumes at the first day not recorded as complete; days are recorded only after
-    all tables have received them. ``until`` stops after that day. Returns the days
-    applied in this run.
+    Days are recorded only after all tables have received them. The newest recorded day
+    is applied again, because rows may have landed after the run that recorded it; keys
+    already stored are skipped. ``until`` stops after that day. Tables for which nothing
+    has landed are created empty. Returns the days recorded in this run.
     """
     if days_per_pass < 1:
         raise ValueError("days_per_pass must be at least 1")
     used = [sources[t] for t in sorted({s.source_table for s in specs})]
-    days = landing_days(used, until)
     done = completed_days(store)
-    pending = [d for d in days if d not in done]
-    if pending and done:
-        # Resume from the first incomplete day: later days are re-applied too.
-        first = pending[0]
-        pending = [d for d in days if d >= first]
+    pending = landing_days(used, until, since=max(done, default=None))
     applied = []
     for i in range(0, len(pending), days_per_pass):
         chunk = pending[i : i + days_per_pass]
         apply_days(specs, sources, store, chunk[0], chunk[-1], algorithm=algorithm, threads=threads)
-        _log_days(store, chunk)
-        applied.extend(chunk)
+        if new := [day for day in chunk if day not in done]:
+            _log_days(store, new)
+            applied.extend(new)
+    if missing := [s for s in specs if not store.exists(s.name)]:
+        before_all = dt.date(1900, 1, 1)
+        apply_days(missing, sources, store, before_all, before_all, algorithm=algorithm, threads=threads)
     return applied
 
 

@@ -9,8 +9,12 @@ With ``buckets`` set, each table is stored bucketed (and sorted) on its unique k
 and registered in a catalog database kept inside the vault folder. Incremental
 refresh anti-joins every batch against the stored keys; on a bucketed table Spark
 reads the stored side bucket by bucket and shuffles only the batch, so a pass
-costs a scan of the stored keys instead of a shuffle of them. A new session
-re-registers the tables from their files on first use.
+costs a scan of the stored keys instead of a shuffle of them.
+
+How a table is bucketed is stored beside it, and every session goes by that: a store
+opened with another bucket setting, or none, still reads and appends each table as it was
+written. ``buckets`` is the least number for new tables; larger ones get more, so that a
+bucket stays within ``BUCKET_BYTES``. Replacing a table lays it out anew.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Independent table builds run as concurrent Spark jobs from this many threads.
 DEFAULT_THREADS = 8
 
+# The size a bucket of a new table should not exceed.
+BUCKET_BYTES = 256 * 1024 * 1024
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -35,6 +42,7 @@ class VaultStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self._layouts: dict[str, int] = {}
         self.database = "hashvault_" + hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
 
     def path(self, name: str) -> str:
@@ -43,8 +51,32 @@ class VaultStore:
     def table_name(self, name: str) -> str:
         return f"{_quote(self.database)}.{_quote(name)}"
 
-    def _bucketed(self, key: Sequence[str] | None) -> bool:
-        return bool(self.buckets) and bool(key)
+    def _layout_path(self, name: str) -> str:
+        return f"{self.root}/_layout/{name}"
+
+    def stored_buckets(self, name: str) -> int:
+        """How many buckets the stored table has; 0 for a plain one or none."""
+        if name not in self._layouts:
+            try:
+                row = self.spark.read.parquet(self._layout_path(name)).first()
+            except AnalysisException:
+                return 0
+            self._layouts[name] = row["buckets"]
+        return self._layouts[name]
+
+    def _set_layout(self, name: str, buckets: int) -> None:
+        if buckets != self.stored_buckets(name):
+            layout = self.spark.range(1).selectExpr(f"CAST({int(buckets)} AS INT) AS buckets")
+            layout.coalesce(1).write.mode("overwrite").parquet(self._layout_path(name))
+        self._layouts[name] = buckets
+
+    def _buckets_for(self, df: DataFrame, key: Sequence[str] | None) -> int:
+        """The number of buckets for a new table with the rows of ``df``."""
+        if not self.buckets or not key:
+            return 0
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        # Unknown sizes are reported as huge ones.
+        return max(int(self.buckets), -(-size // BUCKET_BYTES)) if size < 1 << 60 else int(self.buckets)
 
     def _ensure_database(self) -> None:
         self.spark.sql(
@@ -61,12 +93,12 @@ class VaultStore:
         keys = ", ".join(_quote(k) for k in key)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({columns}) USING parquet "
-            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {int(self.buckets)} BUCKETS "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.stored_buckets(name)} BUCKETS "
             f"LOCATION '{self.path(name)}'"
         )
 
     def _save(
-        self, df: DataFrame, name: str, key: Sequence[str], mode: str, by_bucket: bool = False
+        self, df: DataFrame, name: str, key: Sequence[str], mode: str, buckets: int, by_bucket: bool = False
     ) -> None:
         self._ensure_database()
         if mode == "append" and not self._registered(name):
@@ -81,11 +113,11 @@ class VaultStore:
         # Rows that come out of a shuffled join with this bucketed table are laid out
         # like that already.
         if not by_bucket:
-            df = df.repartition(int(self.buckets), *key)
+            df = df.repartition(buckets, *key)
         (
             df.write.mode(mode)
             .format("parquet")
-            .bucketBy(int(self.buckets), *key)
+            .bucketBy(buckets, *key)
             .sortBy(*key)
             .option("path", self.path(name))
             .saveAsTable(self.table_name(name))
@@ -93,10 +125,12 @@ class VaultStore:
 
     def write(self, df: DataFrame, name: str, key: Sequence[str] | None = None) -> None:
         """Store ``df`` as table ``name``, replacing whatever was stored there."""
-        if self._bucketed(key):
-            self._save(df, name, key, "overwrite")
+        buckets = self._buckets_for(df, key)
+        if buckets:
+            self._save(df, name, key, "overwrite", buckets)
         else:
             df.write.mode("overwrite").parquet(self.path(name))
+        self._set_layout(name, buckets)
 
     def append(
         self, df: DataFrame, name: str, key: Sequence[str] | None = None, *, by_bucket: bool = False
@@ -107,13 +141,15 @@ class VaultStore:
         keys, so a shuffled join has already placed each bucket's rows in one task and
         no extra shuffle is needed to keep one file per bucket and write.
         """
-        if self._bucketed(key):
-            self._save(df, name, key, "append", by_bucket=by_bucket)
+        if not self.exists(name):
+            self.write(df, name, key)
+        elif buckets := self.stored_buckets(name):
+            self._save(df, name, key, "append", buckets, by_bucket=by_bucket)
         else:
             df.write.mode("append").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        if self.buckets and self._registered(name):
+        if self.stored_buckets(name) and self._registered(name):
             # Another session (a streaming micro-batch) may have appended files since
             # this session last listed the table.
             self.spark.catalog.refreshTable(self.table_name(name))
@@ -122,12 +158,12 @@ class VaultStore:
 
     def read_keys(self, name: str, key: Sequence[str]) -> DataFrame:
         """The stored key columns, read bucket by bucket when the table is bucketed."""
-        if self._bucketed(key) and not self._registered(name):
+        if self.stored_buckets(name) and not self._registered(name):
             self._register(name, self.spark.read.parquet(self.path(name)).schema, key)
         return self.read(name).select(*key)
 
     def exists(self, name: str) -> bool:
-        if self.buckets and self._registered(name):
+        if self.stored_buckets(name) and self._registered(name):
             return True
         try:
             self.spark.read.parquet(self.path(name))

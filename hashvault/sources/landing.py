@@ -19,7 +19,9 @@ folders of its days instead of every file's footer.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,12 +109,7 @@ class LandingZone:
         """Schema in the stored files (footers only); raises if the source is missing."""
         return self.spark.read.parquet(self.path(source_name)).schema
 
-    def verify(self, source_name: str) -> T.StructType:
-        """Check the stored columns against the declaration; return the declared schema."""
-        declared = self.declared_schema(source_name)
-        found = self.stored_schema(source_name)
-        if declared is None:
-            return found
+    def _misfits(self, declared: T.StructType, found: T.StructType) -> list[str]:
         found_fields = {f.name: f.dataType for f in found.fields}
         problems = []
         for field in declared.fields:
@@ -128,8 +125,24 @@ class LandingZone:
         extra = [n for n in found_fields if n not in declared.fieldNames() and n != LANDED_DATE]
         if extra:
             problems.append(f"undeclared column(s) {extra}")
+        return problems
+
+    def verify(self, source_name: str) -> T.StructType:
+        """Check the columns of every stored file against the declaration (footers only);
+        return the declared schema."""
+        declared = self.declared_schema(source_name)
+        stored = self.spark.read.parquet(self.path(source_name))
+        if declared is None:
+            return stored.schema
+        problems = self._misfits(declared, stored.schema)
+        files = stored.inputFiles()
+        if not problems and len(files) > 1:
+            with ThreadPoolExecutor(max_workers=16) as pool:
+                schemas = pool.map(lambda file: self.spark.read.parquet(file).schema, files)
+                for file, schema in zip(files, schemas):
+                    problems += [f"{problem} in {file}" for problem in self._misfits(declared, schema)]
         if problems:
-            raise SchemaMismatch(f"{table_of(source_name)}: " + "; ".join(problems))
+            raise SchemaMismatch(f"{table_of(source_name)}: " + "; ".join(problems[:20]))
         return declared
 
     def read(self, source_name: str, verify: bool = True) -> DataFrame:
@@ -155,10 +168,16 @@ class LandingZone:
         return self.read(f"{group}.{table}")
 
     def read_stream(self, source_name: str, max_files_per_trigger: int | None = None):
-        """Read a landing folder of files as a stream with the declared schema."""
+        """Read a landing folder of files as a stream with the declared schema. Files that are
+        there already are checked; an empty folder is fine."""
         schema = self.declared_schema(source_name)
         if schema is None:
             raise ValueError(f"a stream needs a declared schema for {source_name}")
+        try:
+            self.verify(source_name)
+        except AnalysisException as error:
+            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                raise
         reader = self.spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -20,13 +20,8 @@ JOBS = [
     (tables.hub_supplier, "hub_supplier"),
     (tables.link_order_customer, "link_order_customer"),
     (tables.link_order_product, "link_order_product"),
-    (tables.sat_customer_details, "sat_customer_details"),
-    (tables.sat_order_details, "sat_order_details"),
     (tables.hub_order_sha1, "hub_order_sha1"),
-    (tables.sat_order_details_sha256, "sat_order_details_sha256"),
     (tables.hub_customers_script, "hub_customers_script"),
-    (tables.sat_customers_script, "sat_customers_script"),
-    (tables.sat_customers_ordered, "sat_customers_ordered"),
     (tables.sat_events_ordered, "sat_events_ordered"),
     (tables.order_customer_hash, "order_customer_hash"),
     (tables.customer_hashdiff, "customer_hashdiff"),

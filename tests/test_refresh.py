@@ -203,3 +203,39 @@ def test_append_after_a_shuffled_anti_join_adds_one_file_per_bucket(spark, tmp_p
     assert 0 < len(added) <= 4
     assert store.read("T").count() == 3000
     assert store.read("T").select("HK").distinct().count() == 3000
+
+
+def _order_rows(spark, ids, landed):
+    from hashvault.sources.landing import RAW_SCHEMAS
+
+    schema = RAW_SCHEMAS["RAW_ORDERS"]
+    rows = [tuple({"ORDER_ID": i, "LANDED_AT": landed}.get(f.name) for f in schema.fields) for i in ids]
+    return spark.createDataFrame(rows, schema)
+
+
+def test_another_bucket_setting_never_duplicates_stored_keys(spark, tmp_path):
+    rows = {"RAW_ORDERS": _order_rows(spark, range(200), dt.datetime(2024, 5, 1, 9))}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for first, *later in ((4, 8, None), (None, 4)):
+            root = str(tmp_path / f"vault-{first}")
+            apply_batch([models.BY_NAME["HUB_ORDER"]], rows, VaultStore(spark, root, buckets=first))
+            for buckets in later:
+                again = VaultStore(spark, root, buckets=buckets)
+                spark.sql(f"DROP DATABASE IF EXISTS {again.database} CASCADE")
+                apply_batch([models.BY_NAME["HUB_ORDER"]], rows, again)
+                assert again.read("HUB_ORDER").count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_landing_later_on_a_recorded_day_are_loaded(spark, tmp_path):
+    noon = _order_rows(spark, [1, 2], dt.datetime(2024, 5, 1, 12))
+    night = noon.union(_order_rows(spark, [3], dt.datetime(2024, 5, 1, 23)))
+    specs, store = [models.BY_NAME["HUB_ORDER"]], VaultStore(spark, str(tmp_path / "vault"))
+    assert refresh_incremental(specs, {"RAW_ORDERS": noon.limit(0)}, store) == []
+    assert store.read("HUB_ORDER").count() == 0
+    assert refresh_incremental(specs, {"RAW_ORDERS": noon}, store) == [dt.date(2024, 5, 1)]
+    assert refresh_incremental(specs, {"RAW_ORDERS": night}, store) == []
+    assert {r["ORDER_ID"] for r in store.read("HUB_ORDER").collect()} == {1, 2, 3}

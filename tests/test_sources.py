@@ -1,6 +1,6 @@
 import pytest
 
-from hashvault.sources.landing import LandingZone, SchemaMismatch, table_of
+from hashvault.sources.landing import RAW_SCHEMAS, LandingZone, SchemaMismatch, table_of
 
 
 def test_logical_names_resolve_to_tables():
@@ -81,3 +81,14 @@ def test_day_partitioned_landing_folder_prunes_and_gives_the_same_vault(spark, s
         return sorted(tuple(r) for r in stored_row_keys_with_load(models.RAW_VAULT, store).collect())
 
     assert vault(parted, "v-parted") == vault(flat, "v-flat")
+
+
+def test_one_misfit_file_among_good_ones_is_an_error(spark, tmp_path):
+    good = spark.createDataFrame([(1, 2, None)], RAW_SCHEMAS["RAW_PRODUCTS"])
+    folder = str(tmp_path / "raw_products.parquet")
+    good.write.parquet(folder)
+    good.drop("PRODUCT_ID").write.mode("append").parquet(folder)
+    zone = LandingZone(spark, str(tmp_path))
+    for read in (zone.read, zone.read_stream):
+        with pytest.raises(SchemaMismatch):
+            read("RAW_PRODUCTS")
