@@ -5,12 +5,15 @@ to be similar enough, they must share a shingle among the rarest quarter of each
 (rare by one fixed order for the whole corpus), so only those rare shingles are
 compared. The work then goes by groups:
 
-1. Every class is compared with the most central class for each rare shingle it shares.
-   The links found this way join most similar documents into groups.
-2. Groups are cut to a bounded number of members, and a token-group matrix holds which
-   rare shingles occur in which group. A class is a query against every group of
-   another component that shares one of its rare shingles.
-3. A group is opened only if the query's shingles in the group's union of shingles
+1. Every class is compared with the most central class for each rare shingle it shares,
+   and joins the family of the most central one that it resembles.
+2. Members of a family that are not similar to its centre are compared with those they
+   share differences from the centre with. Edited copies of one text have most shingles in
+   common but few differences, so this leaves few pairs however large the family.
+3. Families are cut to groups of a bounded number of members, and a token-group matrix
+   holds which rare shingles occur in which group. A class is a query against every group
+   of another family that shares one of its rare shingles.
+4. A group is opened only if the query's shingles in the group's union of shingles
    could still reach the threshold. In an opened group each member is compared.
 
 Unions and sets are first compared as bit tables, which hold every shingle at a hashed
@@ -38,6 +41,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SKETCH_BITS = 16
 GROUP_MEMBERS = 64
+FAMILY_PERCENT = 50
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,65 +193,165 @@ def _most_common(bits: Column, size: Column, other: Column) -> Column:
     return _count_bits(both) + size - _count_bits(bits)
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose shingle sets reach the threshold."""
+def _bounded(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b, ...) of sets of the same or neighbouring size classes, with both sizes,
+    a doc_id of each, and `most`, which the number of shingles in common can't exceed."""
     names = ["doc_id", "n_shingles", "band", "bits", "next_bits"]
     side = lambda key: classes.select(F.col("set_id").alias(key), *(F.col(n).alias(f"{n}_{key}") for n in names))
     table = lambda own, other: F.when(F.col(f"band_{own}") < F.col(f"band_{other}"), F.col(f"next_bits_{own}")).otherwise(F.col(f"bits_{own}"))
-    size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
-    near_size = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-    common = _most_common(table("a", "b"), size_a, table("b", "a"))
-    possible = near_size & ((100 + percent) * common >= percent * (size_a + size_b))
-    left = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b", "doc_id_a", "doc_id_b"))
-
-    wanted = left.select(F.col("a").alias("set_id"), F.col("doc_id_a").alias("doc_id")).union(left.select("b", "doc_id_b")).distinct()
-    sets = saved(_sets_of(documents, wanted, size))
+    most = _most_common(table("a", "b"), F.col("n_shingles_a"), table("b", "a")).alias("most")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(F.abs(F.col("band_a") - F.col("band_b")) <= 1)
+    return both.select(*pairs.columns, "doc_id_a", "doc_id_b", "n_shingles_a", "n_shingles_b", most)
+
+
+def _reaches(common: str, percent: int) -> Column:
+    """Whether so many shingles in common make two sets similar."""
+    return (100 + percent) * F.col(common) >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+
+def _both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     a = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a"))
     b = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b"))
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    near = 100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)
-    return saved(left.select("a", "b").join(a, "a").join(b, "b").where(near).select("a", "b"))
+    return pairs.join(a, "a").join(b, "b")
+
+
+def _sets_of_pairs(pairs: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    wanted = pairs.select(F.col("a").alias("set_id"), F.col("doc_id_a").alias("doc_id")).union(pairs.select("b", "doc_id_b")).distinct()
+    return saved(_sets_of(documents, wanted, size))
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose shingle sets reach the threshold."""
+    left = saved(_bounded(pairs, classes).where(_reaches("most", percent)))
+    sets = _sets_of_pairs(left, documents, size)
+    common = F.size(F.array_intersect("tokens_a", "tokens_b")).alias("common")
+    return saved(_both_sets(left, sets).select("a", "b", "n_shingles_a", "n_shingles_b", common).where(_reaches("common", percent)).select("a", "b"))
 
 
 def _pairs_with_centres(shared: DataFrame) -> DataFrame:
-    """Every set with the most central set of each rare shingle that it shares. Central is
-    what has many widely shared shingles among its rarest, such as the original of many edited
-    copies, which are less like one another than like the original."""
+    """Every set (a) with the most central set (b) of each rare shingle that it shares, and
+    b's weight. Central is what has many widely shared shingles among its rarest, such as the
+    original of many edited copies, which are less like one another than like the original."""
     spread = shared.groupBy("token").agg(F.count("*").alias("sets"))
     weights = shared.join(spread, "token").groupBy("set_id").agg(F.sum("sets").alias("weight"))
     weighted = shared.join(weights, "set_id")
-    centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"))
-    return shared.join(centres, "token").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+    centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "set_id")).alias("centre"))
+    pairs = shared.join(centres, "token").select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"), "centre.weight")
+    return pairs.where("a <> b").distinct()
+
 
+def _differences(members: DataFrame, percent: int) -> DataFrame:
+    """One row per member of a family and shingle that only the member or only the centre has.
 
-def _pairs_between_groups(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int, members: int) -> DataFrame:
-    """Pairs of sets of different components that the token-group matrix leaves open."""
+    Let d be the number of these differences, n the member's size and q = d - r * n, where r
+    is the share of both sizes in which similar sets may differ. Members a and b are similar
+    only if they share (q_a + q_b) / 2 differences. So when all list their differences in one
+    order (here: the member's own shingles first, which other copies seldom have), they share
+    one that stands far enough to the front in both lists. `reach` is the greatest q of a
+    partner for which this shingle does, `far` marks members that are not similar to the
+    centre. All numbers are multiplied by 100 + percent to stay whole.
+    """
+    whole, part = 100 + percent, 100 - percent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own, centre = (batch.column(c)[row].values.to_numpy() for c in ("tokens_a", "tokens_b"))
+                listed = np.concatenate([np.setdiff1d(own, centre, True), np.setdiff1d(centre, own, True)])
+                q = whole * len(listed) - part * len(own)
+                reach = 2 * whole * np.arange(len(listed), 0, -1) - q
+                far = q > part * len(centre)
+                # A pair has a far member, so its partner's reach goes beyond this.
+                near_front = reach > part * len(centre)
+                keep = np.full(len(listed), far) | near_front
+                count = int(keep.sum())
+                if count:
+                    same = lambda value, kind: pa.array(np.full(count, value), kind)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            same(batch.column("b")[row].as_py(), pa.int64()),
+                            same(batch.column("a")[row].as_py(), pa.int64()),
+                            pa.array(listed[keep]),
+                            same(q, pa.int64()),
+                            pa.array(reach[keep]),
+                            same(far, pa.bool_()),
+                            pa.array(near_front[keep]),
+                        ],
+                        names=["family", "set_id", "token", "q", "reach", "far", "near_front"],
+                    )
+
+    schema = "family long, set_id long, token long, q long, reach long, far boolean, near_front boolean"
+    return members.select("a", "b", "tokens_a", "tokens_b").mapInArrow(run, schema)
+
+
+def _pairs_in_families(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one family that can be similar, though one is not similar to the
+    centre."""
+    rows = saved(_differences(members, percent))
+    side = lambda kept, name: rows.where(kept).select("family", "token", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "q", "reach", "far")))
+    far, partner = side("far", "a"), side("near_front", "b")
+    once = "set_id_a <> set_id_b AND (NOT far_b OR set_id_a < set_id_b)"
+    # Of two far members either may stand for a; both are near the front then.
+    joined = far.join(partner, ["family", "token"]).where(f"q_a <= reach_b AND q_b <= reach_a AND {once}")
+    return joined.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+
+
+def _links_by_centre(shared: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links of sets with central sets and within the families around these, and the families
+    (set_id, family). A set belongs to the most central set that it resembles."""
+    bounded = _bounded(_pairs_with_centres(shared), classes).where(_reaches("most", min(percent, FAMILY_PERCENT)))
+    central = saved(bounded)
+    homes = central.groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("family"))
+    pairs = central.join(homes, "a").withColumn("at_home", F.col("b") == F.col("family"))
+    pairs = saved(pairs.where(F.col("at_home") | _reaches("most", percent)).drop("weight", "family"))
+    sets = _sets_of_pairs(pairs, documents, size)
+    common = F.size(F.array_intersect("tokens_a", "tokens_b")).alias("common")
+    compared = saved(_both_sets(pairs, sets).select("a", "b", "at_home", "n_shingles_a", "n_shingles_b", common))
+    links = compared.where(_reaches("common", percent)).select("a", "b")
+    # If all members are similar to the centre, they are linked already.
+    scattered = compared.where(F.col("at_home") & ~_reaches("common", percent)).select("b").distinct()
+    members = compared.where("at_home").select("a", "b").join(scattered, "b", "left_semi")
+    inside = _similar(_pairs_in_families(_both_sets(members, sets), percent), classes, documents, size, percent)
+    families = compared.where("at_home").select(F.col("a").alias("set_id"), F.col("b").alias("family"))
+    centres = families.select(F.col("family").alias("set_id")).distinct().join(families, "set_id", "left_anti")
+    return links.union(inside), families.union(centres.select("set_id", F.col("set_id").alias("family")))
+
+
+def _pairs_between_groups(
+    shared: DataFrame, joined: DataFrame, families: DataFrame, classes: DataFrame, percent: int, members: int
+) -> DataFrame:
+    """Pairs of sets of different families that the token-group matrix leaves open."""
+    # A set without a family goes with its component; the hash keeps these names apart.
+    alone = F.xxhash64(F.coalesce("component", "set_id"), F.lit("component"))
     placed = (
         shared.select("token", "set_id")
         .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
+        .join(families, "set_id", "left")
+        .select("token", "set_id", F.coalesce("family", alone).alias("family"), F.coalesce("component", "set_id").alias("component"))
         .join(classes.select("set_id", "band"), "set_id")
     )
-    sizes = joined.groupBy("component").count()
-    open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    # The members of a component are dealt into groups of a bounded size.
-    cuts = F.ceil(F.coalesce("count", F.lit(1)) / members).cast("long")
+    placed = saved(placed)
+    differ = (F.min("family") < F.max("family")) & (F.min("component") < F.max("component"))
+    open_tokens = placed.groupBy("token").agg(differ.alias("open")).where("open").select("token")
+    # The members of a family are dealt into groups of a bounded number.
+    sizes = placed.select("family", "set_id").distinct().groupBy("family").count()
+    cuts = F.ceil(F.col("count") / members).cast("long")
     rows = saved(
         placed.join(open_tokens, "token", "left_semi")
-        .join(sizes, "component", "left")
-        .select("token", "set_id", "component", "band", F.pmod(F.xxhash64("set_id"), cuts).alias("cut"))
+        .join(sizes, "family")
+        .select("token", "set_id", "component", "family", "band", F.pmod(F.xxhash64("set_id"), cuts).alias("cut"))
     )
     group = ["group", "band", "cut"]
-    matrix = rows.select("token", F.col("component").alias("group"), "band", "cut").distinct()
+    matrix = rows.select("token", F.col("family").alias("group"), "band", "cut").distinct()
     near_bands = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
     queries = (
-        rows.select("token", "set_id", "component", near_bands)
+        rows.select("token", "set_id", "family", near_bands)
         .join(matrix, ["token", "band"])
-        .where("component < group")
+        .where("family < group")
         .select("set_id", *group)
         .distinct()
     )
-    group_members = saved(rows.select(F.col("component").alias("group"), "band", "cut", F.col("set_id").alias("member")).distinct())
+    group_members = saved(rows.select(F.col("family").alias("group"), "band", "cut", F.col("set_id").alias("member"), F.col("component").alias("of")).distinct())
     union = lambda name: F.reduce(F.collect_list(name), F.first(name), lambda all_, one: F.zip_with(all_, one, lambda x, y: x.bitwiseOR(y)))
     unions = (
         group_members.join(classes.select(F.col("set_id").alias("member"), "bits", "next_bits"), "member")
@@ -262,8 +366,10 @@ def _pairs_between_groups(shared: DataFrame, joined: DataFrame, classes: DataFra
         .join(unions, group)
         .where(100 * _most_common(own, F.col("n_shingles"), other) >= percent * F.col("n_shingles"))
         .select("set_id", *group)
+        .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
     )
-    return opened.join(group_members, group).select(F.col("set_id").alias("a"), F.col("member").alias("b")).distinct()
+    pairs = opened.join(group_members, group).where(F.coalesce("component", "set_id") != F.col("of"))
+    return pairs.select(F.col("set_id").alias("a"), F.col("member").alias("b")).distinct()
 
 
 def _with_components(documents: DataFrame, size: int, percent: int, members: int = GROUP_MEMBERS) -> DataFrame:
@@ -275,9 +381,8 @@ def _with_components(documents: DataFrame, size: int, percent: int, members: int
     same = ["n_shingles", "band", "bits", "next_bits"]
     alike = ids.select("set_id", "doc_id", *same).join(shared.select("set_id").distinct(), "set_id", "left_semi")
     classes = saved(alike.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in same)))
-    pairs = _pairs_with_centres(shared)
-    links = _similar(pairs, classes, documents, size, percent)
-    between = _pairs_between_groups(shared, components(links), classes, percent, members)
+    links, families = _links_by_centre(shared, classes, documents, size, percent)
+    between = _pairs_between_groups(shared, components(links), families, classes, percent, members)
     links = links.union(_similar(between, classes, documents, size, percent))
     joined = components(links).withColumnRenamed("node", "set_id")
     labelled = first.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
