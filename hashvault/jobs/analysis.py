@@ -7,7 +7,7 @@ figures (first arrival, daily growth, approximate key counts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashvault.functions.hashing import hash_columns
@@ -171,17 +171,24 @@ def customer_state_as_of(
     return latest.select("CUSTOMER_ID", "HASHDIFF", "CITY", "COUNTRY", LANDED_AT)
 
 
+def latest_orders(orders: DataFrame, *more: Column) -> DataFrame:
+    """The latest state of every order and further aggregates of its rows, in one aggregation.
+
+    On equal landing times the greatest hashdiff counts. States with one hashdiff differ only
+    in an order state that is NULL or empty; the empty one counts.
+    """
+    hashed = orders.where(F.col("ORDER_ID").isNotNull()).withColumn("HASHDIFF", hash_columns(ORDER_PAYLOAD))
+    latest = F.max(F.struct(LANDED_AT, "HASHDIFF", *ORDER_PAYLOAD)).alias("latest")
+    return hashed.groupBy("ORDER_ID").agg(latest, *more).withColumns(
+        {name: F.col("latest")[name] for name in (*ORDER_PAYLOAD, LANDED_AT)}
+    ).drop("latest")
+
+
 def order_current_state(spark: SparkSession, landing_root: str) -> DataFrame:
     """Current state of every order from its latest delivery, with its number of states."""
-    orders = landing(spark, landing_root).read("RAW_ORDERS").where(F.col("ORDER_ID").isNotNull())
-    hashed = orders.withColumn("HASHDIFF", hash_columns(ORDER_PAYLOAD))
-    latest = history.latest_per_key(hashed, ["ORDER_ID"], LANDED_AT, newest_first=["HASHDIFF"])
-    states = hashed.groupBy("ORDER_ID").agg(
-        F.count_distinct("HASHDIFF").cast("bigint").alias("STATES")
-    )
-    return latest.join(states, "ORDER_ID").select(
-        "ORDER_ID", *ORDER_PAYLOAD, LANDED_AT, "STATES"
-    )
+    states = F.count_distinct("HASHDIFF").cast("bigint").alias("STATES")
+    orders = latest_orders(landing(spark, landing_root).read("RAW_ORDERS"), states)
+    return orders.select("ORDER_ID", *ORDER_PAYLOAD, LANDED_AT, "STATES")
 
 
 def hub_keys_first_seen(spark: SparkSession, landing_root: str) -> DataFrame:

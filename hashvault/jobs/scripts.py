@@ -94,9 +94,11 @@ def run_verify(spark: SparkSession, landing_root: str) -> ScriptRun:
     sat_listing = tables["SAT_CUSTOMERS_DETAILS"].select(
         "HK_H_CUSTOMERS", "HASHDIFF", "FIRST_NAME", "LAST_NAME", "EMAIL", "CITY", "COUNTRY", "CREATED_DATE"
     )
+    # The listing grows with the satellite, so it is stored beside the tables, not logged.
+    store.write(sat_listing, "SAT_CUSTOMERS_DETAILS_LISTING")
     summary = checks.row_counts(tables)
     _log_reports({"summary": summary})
-    return ScriptRun(hub_listing, {"satellite": sat_listing, "summary": summary})
+    return ScriptRun(hub_listing, {"satellite": store.read("SAT_CUSTOMERS_DETAILS_LISTING"), "summary": summary})
 
 
 def verify_vault_scripts(spark: SparkSession, landing_root: str) -> DataFrame:
