@@ -50,6 +50,8 @@ def _notice_hits(files: DataFrame, notices: Sequence[tuple[str, str]], least: fl
 
     lines = files.select("file", F.explode(F.split("text", "\r?\n")).alias("line")).select("file", _terms(F.col("line")).alias("terms"))
     known = lines.select("file", F.size("terms").alias("size"), F.array_intersect("terms", vocabulary).alias("terms")).where("size > 0")
+    # Texts are split once. Lines without any known term are kept only to be counted.
+    known = saved(known.withColumn("file", F.when(F.size("terms") > 0, F.col("file"))))
     # A line can reach the cosine only if enough of its terms are in some notice.
     near = F.size("terms") >= least * least * F.col("size")
     seen = known.groupBy().agg(F.count("*").alias("lines"))
