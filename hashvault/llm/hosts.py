@@ -2,8 +2,9 @@
 
 Rules decide first. Pages without a rule are judged by their host: trust flows from hosts
 that the rules allow along their links (personalised PageRank), distrust flows backwards
-from hosts that the rules block to the hosts that link to them. A host that gathers more
-distrust than trust is blocked. All of it is DataFrame joins over hosts and host links.
+from hosts that the rules block to the hosts that link to them. Every host with such pages
+is a source, as strong as their share of its pages. A host that gathers more distrust than
+trust is blocked. All of it is DataFrame joins over hosts and host links.
 """
 
 from __future__ import annotations
@@ -76,7 +77,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     """page_id, host, path, rule and verdict of every row of `pages` (page_id, url, html).
 
     Host and path are empty for a null url and one without `://`; such pages are allowed, as
-    are pages of hosts about which nothing is known. Of several fitting rules the longest
+    are pages of hosts about which nothing is known. A host's own blocked pages count against
+    its other pages only if they are the majority. Of several fitting rules the longest
     wins, then the blocking one. Null html has no links. Other columns are not used.
     `rules` must not be empty.
     """
@@ -84,15 +86,18 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     counts = saved(_host_rules(rows.select("host").distinct(), rules))
     fitting = F.get(F.filter("host_rules", lambda r: F.startswith("path", r["path"])), F.lit(0))
     ruled = rows.join(counts, "host").withColumn("by_rule", fitting)
-    # A host is a seed of trust if half its pages are allowed, of distrust if most are blocked.
     share = lambda verdict: F.avg((F.coalesce(F.col("by_rule.verdict"), F.lit("")) == verdict).cast("double"))
     hosts = saved(ruled.groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")))
     links = saved(host_links(pages.select(host_of("url").alias("host"), "html")))
-    trust = propagate(hosts.where("allowed >= 0.5").select("host", F.col("allowed").alias("score")), links)
+    trust = propagate(hosts.where("allowed > 0").select("host", F.col("allowed").alias("score")), links)
     back = links.groupBy("target").agg(F.sum("weight").alias("all")).join(links, "target")
     back = back.select(F.col("target").alias("source"), F.col("source").alias("target"), (F.col("weight") / F.col("all")).alias("weight"))
-    distrust = propagate(hosts.where("blocked > 0.5").select("host", F.col("blocked").alias("score")), back)
-    bad = distrust.withColumnRenamed("score", "distrust").join(trust, "host", "left").where("distrust > coalesce(score, 0)")
+    distrust = propagate(hosts.where("blocked > 0").select("host", F.col("blocked").alias("score")), back)
+    # What a host passes to others is no reason to block its own remaining pages.
+    own = F.when(F.col("blocked") <= 0.5, F.col("blocked") * (1 - DAMPING)).otherwise(0.0)
+    against = distrust.join(hosts, "host", "left").select("host", (F.col("score") - F.coalesce(own, F.lit(0.0))).alias("distrust"))
+    # Rounding leaves traces where nothing was gathered.
+    bad = against.join(trust, "host", "left").where("distrust > coalesce(score, 0) + 1e-12")
     judged = ruled.join(bad.select("host", F.lit("block").alias("by_links")), "host", "left")
     return judged.select("page_id", "host", "path", F.col("by_rule.rule").alias("rule"), F.coalesce("by_rule.verdict", "by_links", F.lit("allow")).alias("verdict"))
 

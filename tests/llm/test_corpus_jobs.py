@@ -269,3 +269,10 @@ def test_pages_by_rule_and_by_links(spark):
         10: ("", "", None, "allow"), 11: ("shop.com", "", None, "allow"),
     }
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_few_blocked_pages_still_spread_distrust(spark):
+    link = '<a href="https://a.net/">x</a>'
+    pages = [(1, "http://a.net/es/", "")] + [(n, f"http://a.net/en/{n}", "") for n in range(2, 12)] + [(12, "http://fan.org/", link), (13, "http://other.org/", "")]
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"] for r in found.collect() if r["verdict"] == "block"} == {1, 12}
