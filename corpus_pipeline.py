@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hashvault.llm.decontaminate import without_leaks
 from hashvault.llm.jaccard import one_of_each_group
 from hashvault.llm.language import in_known_languages, learn_languages
-from hashvault.llm.mixing import mixed_documents
+from hashvault.llm.mixing import MIX_ORDER, mixed_documents
 from hashvault.llm.token_files import read_token_files, write_token_files
 from hashvault.session import new_run_dir
 
@@ -36,13 +36,14 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source gets its share of words."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, with_order=True)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the token ids of all documents and describes the files' content."""
+    """Writes the token ids of all documents in the order of the mix and describes the files'
+    content."""
     path = new_run_dir(spark, "tokens")
-    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=MIX_ORDER)
     return read_token_files(spark, path, with_ids=False)
 
 

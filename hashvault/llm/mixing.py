@@ -26,6 +26,7 @@ MOST_PASSES = 2.0
 SHARD_WORDS = 5_000_000
 SOURCE_BLOCKS = 4096
 SEED = 20240601
+MIX_ORDER = ("mix_shard", "mix_place")
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -160,9 +161,10 @@ def mix(
     return rows.select("row_id", "doc_id", "text_hash", "size", "source_size", "target"), draws
 
 
-def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
+def mixed_documents(documents: DataFrame, with_order: bool = False, **settings) -> DataFrame:
     """The mixed corpus: documents with all their columns, each as often as it is drawn,
-    partitioned by shard and in random order inside a shard. Takes mix()'s settings.
+    partitioned by shard and in random order inside a shard. With `with_order` the columns
+    of MIX_ORDER follow, by which stored rows can be sorted again. Takes mix()'s settings.
     Rows that repeat both doc_id and text are drawn together, each equally often."""
     rows, draws = mix(documents, **settings)
     drawn = rows.join(draws, "row_id").groupBy("doc_id", "text_hash").agg(
@@ -175,7 +177,8 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     same = documents["doc_id"].cast("long").eqNullSafe(spot["doc_id"]) & F.xxhash64(documents["text"]).eqNullSafe(spot["text_hash"])
     joined = documents.join(plan, same)
     in_order = [spot["draw"]["shard"], spot["draw"]["place"]]
-    return joined.repartition(in_order[0]).sortWithinPartitions(*in_order).select(*(documents[c] for c in documents.columns))
+    order = [column.alias(name) for column, name in zip(in_order, MIX_ORDER)] if with_order else []
+    return joined.repartition(in_order[0]).sortWithinPartitions(*in_order).select(*(documents[c] for c in documents.columns), *order)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

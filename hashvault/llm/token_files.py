@@ -1,6 +1,6 @@
 """Tokenising a corpus into compact files of token ids, and reading them back.
 
-The files form a Parquet folder of self-contained sections in document order. A section
+The files form a Parquet folder of self-contained sections in a chosen order. A section
 lists its documents and their lengths and holds their ids, coded by
 :mod:`hashvault.llm.id_coder` in independent, checksummed blocks.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +100,12 @@ class WordTokenizer:
 _SECTION = "part int, section int, doc_ids array<long>, sizes array<long>, ids binary"
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
+def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, order: Sequence[str] = ("doc_id",)) -> None:
     """Writes the token ids of every document of `documents` (doc_id, text) in ascending order
-    of doc_id to the new folder `path`, `end_id` after each. A null text is empty; null ids
-    come first; rows of one doc_id follow each other by a hash of their text. Other columns
-    are not used. `tokenizer` is the file of a tokenizer that drops white space."""
+    of the columns `order` to the new folder `path`, `end_id` after each. A null text is
+    empty; nulls come first; rows with equal values follow each other by a hash of their
+    text. Other columns are not used. `tokenizer` is the file of a tokenizer that drops white
+    space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, section = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
@@ -128,8 +129,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         if doc_ids:
             yield flush()
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *(c for c in order if c not in ("doc_id", "text")))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, F.xxhash64("text")).select("doc_id", "text")
     ordered.mapInArrow(run, _SECTION).write.parquet(path)
 
 

@@ -19,7 +19,7 @@ from hashvault.llm.id_coder import decode, encode
 from hashvault.llm.jaccard import near_duplicates, one_of_each_group
 from hashvault.llm.language import forward_backward, in_known_languages, label_languages, train
 from hashvault.llm.licenses import scan_licenses
-from hashvault.llm.mixing import mix, mixed_documents, targets
+from hashvault.llm.mixing import MIX_ORDER, mix, mixed_documents, targets
 from hashvault.llm.quotations import link_quotations
 from hashvault.llm.repeats import remove_repeats
 from hashvault.llm.token_files import WordTokenizer, read_token_files, write_token_files
@@ -197,6 +197,18 @@ def test_mix_meets_targets(documents, rows, empty):
     assert mixed_documents(empty).count() == 0
 
 
+def test_token_files_keep_the_order_of_the_mix(spark, documents, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    mixed = mixed_documents(documents.where("doc_id > 5"), with_order=True, shard_words=2000)
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    write_token_files(stored, str(tmp_path / "tokens"), path, order=MIX_ORDER)
+    found = [r["doc_id"] for r in sorted(read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r["start"])]
+    drawn = sorted(stored.select(*MIX_ORDER, "doc_id").collect())
+    assert found == [r["doc_id"] for r in drawn] and found != sorted(found)
+    assert len({r[MIX_ORDER[0]] for r in drawn}) > 1
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(3)
     scores, moves = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))
