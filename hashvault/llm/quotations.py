@@ -2,8 +2,9 @@
 
 Replies by mail or in forums repeat what they answer in lines that start with `>`, once for
 every level. Each quoted line is hashed and looked up among the lines that earlier messages
-of the same conversation wrote themselves. The message that most of a reply's first-level
-quotes come from is the one it answers. The result is every message without its quotes and
+of the same conversation hold one level higher. The message that most of a reply's
+first-level quotes come from is the one it answers; deeper levels decide if those lead
+nowhere. The result is every message without its quotes and
 with its place in the thread. Only built-in functions, joins and windows are used.
 """
 
@@ -37,15 +38,21 @@ def _normal(body: Column) -> Column:
 
 def _answered(messages: DataFrame) -> DataFrame:
     """conv_id, turn and parent (the turn it answers) of every message that quotes another."""
-    lines = messages.select("conv_id", "turn", F.explode("lines").alias("line")).where("line.level IN (0, 1)")
-    hashed = lines.select("conv_id", "turn", (F.col("line.level") == 0).alias("own"), _normal(F.col("line.body")).alias("body"))
+    lines = messages.select("conv_id", "turn", F.explode("lines").alias("line")).where("line.level >= 0")
+    hashed = lines.select("conv_id", "turn", "line.level", _normal(F.col("line.body")).alias("body"))
     # Lines without a word say nothing about where they come from.
-    marks = hashed.where("body <> ''").groupBy("conv_id", "turn", "own", F.xxhash64("body").alias("line")).agg(F.length(F.first("body")).alias("size"))
+    marks = hashed.where("body <> ''").groupBy("conv_id", "turn", "level", F.xxhash64("body").alias("line")).agg(F.length(F.first("body")).alias("size"))
+    # A line is held at its level and sought one level higher, where the answered message has
+    # it. A deeper quote that no message passed on is also sought where it was written.
+    use = lambda held, at, rank: F.struct(F.lit(held).alias("held"), at.alias("at"), rank.alias("rank"))
+    level, written = F.col("level"), F.lit(0).cast("int")
+    uses = F.array(use(True, level, written), F.when(level > 0, use(False, level - 1, -level)), F.when(level > 1, use(False, written, F.lit(-(1 << 30)) - level)))
+    marks = marks.select("conv_id", "turn", "line", "size", F.explode(F.array_compact(uses)).alias("use")).select("conv_id", "turn", "line", "size", "use.*")
     # At the same turn quotes sort first, so they see earlier turns only.
-    earlier = Window.partitionBy("conv_id", "line").orderBy("turn", "own").rowsBetween(Window.unboundedPreceding, -1)
-    linked = marks.withColumn("parent", F.last(F.when(F.col("own"), F.col("turn")), ignorenulls=True).over(earlier))
-    votes = linked.where("NOT own AND parent IS NOT NULL").groupBy("conv_id", "turn", "parent").agg(F.sum("size").alias("size"))
-    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct("size", "parent"))["parent"].alias("parent"))
+    earlier = Window.partitionBy("conv_id", "line", "at").orderBy("turn", "held").rowsBetween(Window.unboundedPreceding, -1)
+    linked = marks.withColumn("parent", F.last(F.when(F.col("held"), F.col("turn")), ignorenulls=True).over(earlier))
+    votes = linked.where("NOT held AND parent IS NOT NULL").groupBy("conv_id", "turn", "rank", "parent").agg(F.sum("size").alias("size"))
+    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct("rank", "size", "parent"))["parent"].alias("parent"))
 
 
 def _threads(parents: DataFrame) -> DataFrame:

@@ -252,6 +252,18 @@ def test_quotes_lead_to_their_messages(spark):
     assert link_quotations(found.select("conv_id", "turn", "role", "text").limit(0)).count() == 0
 
 
+def test_deeper_quotes_lead_to_a_parent(spark):
+    # Made-up mails.
+    mails = [
+        (1, 0, "a", "Shall we meet?"), (1, 1, "b", "> Shall we meet?\nYes."), (1, 2, "c", "Hello."), (1, 3, "d", ">> Shall we meet?\nMe too."),
+        (2, 0, "a", "Is it raining?"), (2, 1, "b", "No."), (2, 2, "c", "> > Is it raining?\n> lost\nIt is."),
+    ]
+    found = link_quotations(spark.createDataFrame(mails, "conv_id long, turn long, role string, text string"))
+    assert {(r["conv_id"], r["turn"]): (r["parent"], r["thread"], r["depth"]) for r in found.collect()} == {
+        (1, 0): (None, 0, 0), (1, 1): (0, 0, 1), (1, 2): (None, 2, 0), (1, 3): (1, 0, 2), (2, 0): (None, 0, 0), (2, 1): (None, 1, 0), (2, 2): (0, 0, 1),
+    }
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("p/LICENSE", "some words first\nReleased under the MIT license"), ("p/a.c", "int x;"), ("p/q/b.c", "# Licensed under the Apache License, Version 2.0\nx"),
