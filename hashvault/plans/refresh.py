@@ -12,8 +12,8 @@
   it again. For append-only sources this gives the same keys as a full build.
 
 Daily batches are the calendar days of ``LANDED_AT``. A batch log in the vault
-folder records each completed day; a restarted run resumes at the first day the
-log lacks. Pending days can be applied in passes of several days: inside a pass
+folder records each completed day; a later run applies every day the log lacks,
+also one delivered after its successors. Pending days can be applied in passes of several days: inside a pass
 each key is attributed to the earliest day that yields it (its survivor comes from
 that day's rows and its ``LOAD_TS`` is midnight after that day), which is exactly
 what applying the days one at a time would store, while a backlog costs one scan
@@ -187,13 +187,9 @@ def apply_days(
     run_concurrently({s.name: (lambda s=s: one(s)) for s in specs}, threads)
 
 
-def landing_days(
-    sources: Iterable[DataFrame], until: dt.date | None = None, since: dt.date | None = None
-) -> list[dt.date]:
+def landing_days(sources: Iterable[DataFrame], until: dt.date | None = None) -> list[dt.date]:
     """Calendar days on which any of the sources received rows, oldest first.
 
-    With ``since``, only rows that landed on that day or later are read.
-
     The list is bounded by the calendar span of the landing zone, not by its size. A
     source partitioned by landing day gives its days from the partition column, so
     no column data is read.
@@ -201,8 +197,6 @@ def landing_days(
     days = None
     for df in sources:
         day = F.col(LANDED_DATE) if LANDED_DATE in df.columns else F.to_date(F.col(LANDED_AT))
-        if since is not None:
-            df = landed_on(df, since, until or dt.date(9999, 12, 30))
         d = df.select(day.alias("DAY")).where(F.col("DAY").isNotNull())
         days = d if days is None else days.unionByName(d)
     if days is None:
@@ -250,10 +244,18 @@ def refresh_incremental(
         raise ValueError("days_per_pass must be at least 1")
     used = [sources[t] for t in sorted({s.source_table for s in specs})]
     done = completed_days(store)
-    pending = landing_days(used, until, since=max(done, default=None))
+    newest = max(done, default=None)
+    # A pass reads all days from its first to its last, so recorded days end it.
+    passes: list[list[dt.date]] = [[]]
+    for day in landing_days(used, until):
+        if day in done and day != newest:
+            passes.append([])
+        elif len(passes[-1]) == days_per_pass:
+            passes.append([day])
+        else:
+            passes[-1].append(day)
     applied = []
-    for i in range(0, len(pending), days_per_pass):
-        chunk = pending[i : i + days_per_pass]
+    for chunk in filter(None, passes):
         apply_days(specs, sources, store, chunk[0], chunk[-1], algorithm=algorithm, threads=threads)
         if new := [day for day in chunk if day not in done]:
             _log_days(store, new)

@@ -239,3 +239,13 @@ def test_rows_landing_later_on_a_recorded_day_are_loaded(spark, tmp_path):
     assert refresh_incremental(specs, {"RAW_ORDERS": noon}, store) == [dt.date(2024, 5, 1)]
     assert refresh_incremental(specs, {"RAW_ORDERS": night}, store) == []
     assert {r["ORDER_ID"] for r in store.read("HUB_ORDER").collect()} == {1, 2, 3}
+
+
+def test_days_delivered_after_their_successors_are_loaded(spark, tmp_path):
+    first, late, last = (_order_rows(spark, [n], dt.datetime(2024, 5, n, 12)) for n in (1, 2, 3))
+    specs, store = [models.BY_NAME["HUB_ORDER"]], VaultStore(spark, str(tmp_path / "vault"))
+    assert refresh_incremental(specs, {"RAW_ORDERS": first.union(last)}, store) == [dt.date(2024, 5, 1), dt.date(2024, 5, 3)]
+    everything = {"RAW_ORDERS": first.union(late).union(last)}
+    assert refresh_incremental(specs, everything, store, days_per_pass=31) == [dt.date(2024, 5, 2)]
+    assert {r["ORDER_ID"] for r in store.read("HUB_ORDER").collect()} == {1, 2, 3}
+    assert refresh_incremental(specs, everything, store) == []
