@@ -234,6 +234,23 @@ def test_languages_of_switching_text(spark, empty):
     assert label_languages(empty, model).count() == 0
 
 
+def test_evenly_mixed_languages_are_known(spark):
+    rng = random.Random(6)
+    say = lambda end, n: " ".join(rng.choice("bdfgklm") + rng.choice("aeiou") + rng.choice("nrst") + end for _ in range(n))
+    ends = {"de": "ung", "en": "ing", "fr": "eux"}
+    model = train([say(end, 60) for end in ends.values() for _ in range(40)], [lang for lang in ends for _ in range(40)])
+    rows = spark.createDataFrame([(1, " ".join(say(end, 20) for end in ends.values()))], "doc_id long, text string")
+    assert label_languages(rows, model).first()["score"] < 0.5
+    assert in_known_languages(rows, model).count() == 1
+
+
+def test_long_texts_leave_room_for_every_language(spark):
+    words = {"de": "und nicht ", "en": "the thing ", "fr": "les jours ", "it": "della casa "}
+    made = [(n, words[lang] * 2000, lang) for n, lang in enumerate(sorted(words) * 3)]
+    model = learn_languages(spark.createDataFrame(made, "doc_id long, text string, lang string"), words=4000)
+    assert model.languages == sorted(words)
+
+
 def test_quotes_lead_to_their_messages(spark):
     # Made-up mails.
     mails = [
