@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hashvault.llm.words import BYTE_CODES, Words, mix, slices, span_hashes, split_words
 
 FEATURE_BITS = 16
+PASSAGE = 1000
 SAMPLE_DOCUMENTS = 300
 SAMPLE_WORDS = 400_000
 # Texts in known languages, mixed or not, reach 0.75 and more; random letters 0.6 to 0.9.
@@ -128,18 +129,24 @@ def train(texts: list[str], labels: list[str], rounds: int = 6, seed: int = 7) -
 
 
 def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words: int = SAMPLE_WORDS) -> Model:
-    """Trains on a bounded sample of `labelled` (doc_id, text, lang): the `documents` texts of
-    each language that come first by a hash, as long as they hold no more than `words`
-    words in all. Rows without text or label are left out."""
-    fits = (F.length("text") <= 6 * words) & F.col("lang").isNotNull()
-    rows = labelled.where(fits).select(F.col("lang").cast("string").alias("lang"), F.xxhash64("doc_id", "text").alias("order"), "text")
+    """Trains on a bounded sample of `labelled` (doc_id, text, lang). Every language has the
+    same share of about `words` words in all, which up to `documents` of its texts, picked by
+    a hash, divide evenly: of a longer text only the beginning is read. Rows without text or
+    label are left out."""
+    known = F.col("text").isNotNull() & F.col("lang").isNotNull()
+    rows = labelled.where(known).select(F.col("lang").cast("string").alias("lang"), F.xxhash64("doc_id", "text").alias("order"), "text")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return train([], [])
+    own = max(6 * words // len(counts), PASSAGE)
+    # With very many languages fewer texts are read rather than snippets.
+    picked = {lang: min(n, documents, own // PASSAGE) for lang, n in counts.items()}
+    table = [(lang, picked[lang], own // picked[lang], (2.0 * picked[lang] + 20) / n) for lang, n in counts.items()]
+    limits = labelled.sparkSession.createDataFrame(table, "lang string, picked int, longest int, share double")
     # Pick by hash before any text moves: each task keeps its own first rows only.
-    limits = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    share = F.least(F.lit(1.0), F.lit(1.5 * documents) / F.col("rows"))
-    near = rows.join(F.broadcast(limits), "lang").where((F.pmod("order", F.lit(1 << 20)) / float(1 << 20)) < share)
-    sample = near.select("lang", "order", F.length("text").alias("size"), "text").orderBy("lang", "order").toPandas()
-    sample = sample[sample.groupby("lang").cumcount() < documents].sort_values("order")
-    sample = sample[sample["size"].cumsum() <= 6 * words]
+    near = rows.join(F.broadcast(limits), "lang").where((F.pmod("order", F.lit(1 << 20)) / float(1 << 20)) < F.col("share"))
+    sample = near.select("lang", "order", "picked", F.col("text").substr(F.lit(1), F.col("longest")).alias("text")).orderBy("lang", "order").toPandas()
+    sample = sample[sample.groupby("lang").cumcount() < sample["picked"]].sort_values("order")
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -152,6 +159,7 @@ def _labelled(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, n
     names, words = np.array(model.languages, dtype=object), split_words(column)
     known = pc.fill_null(pc.match_substring_regex(column, _LETTER), False).to_numpy(zero_copy_only=False) & (len(names) > 0)
     languages, scores = np.full(len(known), UNKNOWN, dtype=object), np.zeros(len(known))
+    sureness = np.zeros(len(known))
     spans: list[list[dict]] = [[] for _ in known]
     if known.any():
         likely, _ = forward_backward(model.emissions(features(words)), model.moves, words.first)
@@ -159,9 +167,10 @@ def _labelled(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, n
         means = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(words.counts, 1)[:, None]
         best = means.argmax(axis=1)
         languages[known] = names[best[known]]
-    sureness = np.zeros(len(known))
         scores[known] = np.clip(means[np.arange(len(best)), best], 0, 1)[known]
         label, text = likely.argmax(axis=1), words.text_of_word()
+        sums = np.bincount(text, likely.max(axis=1), minlength=len(known))
+        sureness[known] = (sums / np.maximum(words.counts, 1))[known]
         cuts = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (text[1:] != text[:-1])]))
         for begin, size in zip(cuts.tolist(), np.diff(np.append(cuts, len(label))).tolist()):
             if known[text[begin]]:
@@ -169,8 +178,6 @@ def _labelled(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, n
     return languages, scores, sureness, spans
 
 
-        sums = np.bincount(text, likely.max(axis=1), minlength=len(known))
-        sureness[known] = (sums / np.maximum(words.counts, 1))[known]
 def label_languages(documents: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang_pred, score and spans of every document of `documents` (doc_id, text).
 
@@ -182,7 +189,7 @@ def label_languages(documents: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            languages, scores, spans = _labelled(part.column("text"), model)
+            languages, scores, _, spans = _labelled(part.column("text"), model)
             columns = [part.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores), pa.array(spans, _SPANS)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "spans"])
 

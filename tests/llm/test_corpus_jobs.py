@@ -17,7 +17,7 @@ from hashvault.llm.graph import components
 from hashvault.llm.hosts import judge_pages
 from hashvault.llm.id_coder import decode, encode
 from hashvault.llm.jaccard import near_duplicates, one_of_each_group
-from hashvault.llm.language import forward_backward, in_known_languages, label_languages, train
+from hashvault.llm.language import forward_backward, in_known_languages, label_languages, learn_languages, train
 from hashvault.llm.licenses import scan_licenses
 from hashvault.llm.mixing import MIX_ORDER, mix, mixed_documents, targets
 from hashvault.llm.quotations import link_quotations
