@@ -1,7 +1,8 @@
 """Finding the licence that applies to each file of a source tree.
 
-Every line of a file is compared with licence notices by the cosine of sparse TF-IDF vectors,
-with term frequencies counted over all lines of the corpus. Files without a notice of their
+Every line of a file, and every run of words as long as a notice, also across line breaks, is
+compared with licence notices by the cosine of sparse TF-IDF vectors, with term frequencies
+counted over all lines of the corpus. Files without a notice of their
 own take the licence of the nearest directory above them that has a licence file. Only
 built-in functions and joins are used.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashvault.llm.rows import saved
@@ -35,17 +36,40 @@ LEAST_COSINE = 0.75
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][a-z0-9.-]+)?$"
 
 
-def _terms(text: Column) -> Column:
-    """Distinct terms of a text; a full stop counts only inside a number or version."""
+def _words(text: Column) -> Column:
+    """The terms of a text in order; a full stop counts only inside a number or version, a
+    hyphen only beside a letter or digit."""
     plain = F.regexp_replace(F.lower(text), r"\.(?![0-9])", " ")
-    return F.array_remove(F.array_distinct(F.split(plain, r"[^a-z0-9.-]+")), "")
+    return F.array_remove(F.split(plain, r"[^a-z0-9.-]+(?:-+[^a-z0-9.-]+)*"), "")
+
+
+def _terms(text: Column) -> Column:
+    """Distinct terms of a text."""
+    return F.array_distinct(_words(text))
+
+
+def _spans(files: DataFrame, rare: Sequence[str], lengths: Sequence[tuple[int, int]]) -> DataFrame:
+    """file, span, size and terms of the runs of words near any of the words `rare`, for each
+    of `lengths`: the words of a notice (span) and how many of them are distinct. A run with
+    fewer distinct terms than the notice counts as if others filled it up."""
+    longest = max((span for span, _ in lengths), default=1)
+    found = files.select("file", _words(F.col("text")).alias("words")).select("file", "words", F.posexplode_outer("words").alias("at", "word")).where(F.col("word").isin(list(rare)))
+    begin = F.greatest(F.col("at") + 2 - longest, F.lit(1))
+    near = found.select("file", F.slice("words", begin, F.col("at") + 1 + longest - begin).alias("near"))
+
+    def runs(span: int, distinct: int) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(F.size("near") - span + 1, F.lit(1)))
+        return F.transform(first, lambda i: F.struct(F.lit(span).alias("span"), F.lit(distinct).alias("distinct"), F.array_distinct(F.slice("near", i, span)).alias("terms")))
+
+    cut = near.select("file", F.explode(F.flatten(F.array(*(runs(*length) for length in lengths)))).alias("run"))
+    return cut.select("file", "run.span", F.greatest(F.size("run.terms"), "run.distinct").alias("size"), "run.terms")
 
 
 def _notice_hits(files: DataFrame, notices: Sequence[tuple[str, str]], least: float) -> DataFrame:
     """The best notice of every file with one: file, license and score."""
     spark = files.sparkSession
     listed = F.array(*(F.struct(F.lit(i).alias("notice"), F.lit(name).alias("license"), F.lit(text).alias("text")) for i, (name, text) in enumerate(notices)))
-    templates = spark.range(1).select(F.explode(listed).alias("t")).select("t.*").withColumn("terms", _terms(F.col("text")))
+    templates = spark.range(1).select(F.explode(listed).alias("t")).select("t.*").withColumn("terms", _terms(F.col("text"))).withColumn("length", F.size(_words(F.col("text"))))
     vocabulary = F.array(*(F.lit(t) for t in sorted({t for row in templates.select("terms").collect() for t in row[0]})))
 
     lines = files.select("file", F.explode(F.split("text", "\r?\n")).alias("line")).select("file", _terms(F.col("line")).alias("terms"))
@@ -62,20 +86,29 @@ def _notice_hits(files: DataFrame, notices: Sequence[tuple[str, str]], least: fl
         templates.select(F.explode("terms").alias("term")).distinct().join(counts, "term", "left").join(F.broadcast(seen))
         .select("term", (F.log((F.col("lines") + 1) / (F.greatest(F.coalesce("n", F.lit(1)), F.lit(1)) + 1)) + 1).alias("idf"), rarest)
     )
-    weights = templates.select("notice", "license", F.explode("terms").alias("term")).join(F.broadcast(terms), "term")
+    weights = templates.select("notice", "license", "length", F.explode("terms").alias("term")).join(F.broadcast(terms), "term")
     norms = weights.groupBy("notice").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("notice_norm"))
-    weights = weights.join(F.broadcast(norms), "notice")
-
-    # Equal lines are scored once.
-    candidates = known.where(near).withColumn("terms", F.array_sort("terms"))
-    shapes = candidates.select("size", "terms").distinct()
-    parts = shapes.select("size", "terms", F.explode("terms").alias("term")).join(F.broadcast(terms), "term")
-    line_norms = parts.groupBy("size", "terms").agg(F.sum(F.col("idf") ** 2).alias("inside"), F.first("rarest").alias("rarest"))
+    weights = saved(weights.join(F.broadcast(norms), "notice"))
+
+    # The most common terms of a notice cannot reach the cosine without one of the others.
+    common = Window.partitionBy("notice").orderBy("idf", "term")
+    reached = F.sum(F.col("idf") ** 2).over(common) >= 0.999 * least**2 * F.col("notice_norm") ** 2
+    rare = [r["term"] for r in weights.select("term", reached.alias("reached")).where("reached").select("term").distinct().collect()]
+    lengths = [tuple(r) for r in templates.select("length", F.size("terms")).distinct().collect()]
+    spans = _spans(files, rare, lengths).withColumn("terms", F.array_intersect("terms", vocabulary))
+
+    # Equal lines and spans are scored once.
+    candidates = known.select("file", F.lit(0).alias("span"), "size", "terms").union(spans).where(near)
+    candidates = saved(candidates.withColumn("terms", F.array_sort("terms")).distinct())
+    shapes = candidates.select("span", "size", "terms").distinct()
+    parts = shapes.select("span", "size", "terms", F.explode("terms").alias("term")).join(F.broadcast(terms), "term")
+    line_norms = parts.groupBy("span", "size", "terms").agg(F.sum(F.col("idf") ** 2).alias("inside"), F.first("rarest").alias("rarest"))
     line_norm = F.sqrt(F.col("inside") + (F.col("size") - F.size("terms")) * F.col("rarest") ** 2)
-    dots = parts.select("size", "terms", "term").join(F.broadcast(weights), "term").groupBy("size", "terms", "notice", "license", "notice_norm").agg(F.sum(F.col("idf") ** 2).alias("dot"))
-    scored = dots.join(line_norms, ["size", "terms"]).withColumn("score", F.col("dot") / (F.col("notice_norm") * line_norm)).where(F.col("score") >= least)
-    best = scored.groupBy("size", "terms").agg(F.max(F.struct("score", "license")).alias("best"))
-    return candidates.join(best, ["size", "terms"]).groupBy("file").agg(F.max("best").alias("best")).select("file", "best.license", "best.score")
+    compared = parts.select("span", "size", "terms", "term").join(F.broadcast(weights), "term").where("span = 0 OR span = length")
+    dots = compared.groupBy("span", "size", "terms", "notice", "license", "notice_norm").agg(F.sum(F.col("idf") ** 2).alias("dot"))
+    scored = dots.join(line_norms, ["span", "size", "terms"]).withColumn("score", F.col("dot") / (F.col("notice_norm") * line_norm)).where(F.col("score") >= least)
+    best = scored.groupBy("span", "size", "terms").agg(F.max(F.struct("score", "license")).alias("best"))
+    return candidates.join(best, ["span", "size", "terms"]).groupBy("file").agg(F.max("best").alias("best")).select("file", "best.license", "best.score")
 
 
 def scan_licenses(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, least: float = LEAST_COSINE) -> DataFrame:

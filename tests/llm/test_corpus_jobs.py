@@ -295,6 +295,17 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     assert scan_licenses(found.select("path", F.lit("x").alias("text")).limit(0)).count() == 0
 
 
+def test_notices_among_other_words(spark):
+    # Made-up headers.
+    files = [
+        ("a.js", "/*! tool v1.2 | Copyright (c) 2020 Acme. All rights reserved. | acme.test */ var x=1;"),
+        ("b.sql", "-- Tool. This Source Code Form is subject to the\n-- terms of the Mozilla Public\n-- License, v. 2.0. If a copy was not distributed\nselect 1"),
+        ("c.py", "# (c) Acme, released under the MIT\n# License. See the web page for more\nx = 1"), ("d.txt", "He has all the rights that were reserved for him"),
+    ]
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string"))
+    assert {r["path"]: r["license"] for r in found.collect()} == {"a.js": "Proprietary", "b.sql": "MPL-2.0", "c.py": "MIT", "d.txt": None}
+
+
 def test_pages_by_rule_and_by_links(spark):
     link = '<a class="x" href="https://{}/p">x</a>'.format
     pages = [
