@@ -62,7 +62,7 @@ class Model:
         return sum(self.weights[f] for f in found)
 
 
-def _chains(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def chains(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts in order of falling length, and step by step how many are still going."""
     counts = np.diff(first)
     order = np.argsort(-counts, kind="stable")
@@ -74,7 +74,7 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -
     probability of every label pair. All texts advance together, a word at a time."""
     likely = np.exp(scores - scores.max(axis=1, keepdims=True))
     move = np.exp(moves)
-    starts, going = _chains(first)
+    starts, going = chains(first)
     ahead, pairs = np.empty_like(likely), np.zeros_like(move)
     for step, active in enumerate(going):
         at = starts[:active] + step
