@@ -40,6 +40,7 @@ from hashvault.llm.words import Words, list_array, mix, signed, slices, span_has
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SKETCH_BITS = 16
+FILTER_BITS = 27
 GROUP_MEMBERS = 64
 FAMILY_PERCENT = 50
 
@@ -165,6 +166,17 @@ def _shared(rare: DataFrame) -> DataFrame:
     return cold.union(frequent.join(lows, "token").select("token", "set_id")).distinct()
 
 
+def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose doc_id may be among the wanted ones, so that few others are shuffled.
+    A table of 2**FILTER_BITS bits, 16 MB at most, is broadcast; it misses none of them."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    table = wanted.select(bucket.alias("bucket"), bit.alias("bit")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    found = documents.withColumn("bucket", bucket).join(F.broadcast(table), "bucket")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("bucket", "bits")
+
+
 def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """set_id and its shingles for every row (doc_id, set_id) of `wanted`."""
 
@@ -179,7 +191,7 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             yield batch.filter(pa.array(ids == part.column("set_id").to_numpy()))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(wanted.withColumnRenamed("doc_id", "wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+    texts = _likely(texts, wanted).join(wanted.withColumnRenamed("doc_id", "wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
     return texts.mapInArrow(run, "set_id long, tokens array<long>").dropDuplicates(["set_id"])
 
 
