@@ -7,6 +7,8 @@ and it means no check recomputes a table from the sources.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,9 +17,12 @@ from hashvault.operators import checks
 from hashvault.plans import models
 from hashvault.plans.build import build_entity, vault_row_keys
 from hashvault.plans.refresh import refresh_full, stored_row_keys
-from hashvault.plans.spec import model_rows, specs_from_rows, validate_rows
+from hashvault.plans.spec import EntitySpec, model_rows, rows_from_json, specs_from_rows, validate_rows
 from hashvault.plans.store import VaultStore
-from hashvault.sources.landing import RAW_SOURCES
+from hashvault.sources.landing import RAW_SOURCES, LandingZone
+
+# JSON description of a vault of parts and vendors.
+PART_MODEL = Path(__file__).with_name("part_model.json").read_text()
 
 # The not-null tests declared on the vault tables.
 VAULT_NOT_NULL_TESTS = [
@@ -69,8 +74,7 @@ def model_validation(spark: SparkSession, landing_root: str) -> DataFrame:
     """Check the model description against the landing zone: one verdict per entity."""
     zone = landing(spark, landing_root)
     rows = model_rows(spark.read.parquet(f"{zone.root}/vault_entities.parquet"))
-    columns = {name: zone.stored_schema(name).fieldNames() for name in RAW_SOURCES}
-    verdicts = validate_rows(rows, columns)
+    verdicts = validate_rows(rows, zone.source_columns(r["SOURCE_TABLE"] for r in rows))
     schema = T.StructType(
         [
             T.StructField("ENTITY_NAME", T.StringType()),
@@ -81,17 +85,31 @@ def model_validation(spark: SparkSession, landing_root: str) -> DataFrame:
     return spark.createDataFrame(verdicts, schema)
 
 
-def build_vault_from_model(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Validate the model description, then build and store every entity it names."""
-    zone = landing(spark, landing_root)
-    rows = model_rows(spark.read.parquet(f"{zone.root}/vault_entities.parquet"))
-    columns = {name: zone.stored_schema(name).fieldNames() for name in RAW_SOURCES}
-    invalid = [(n, p) for n, ok, p in validate_rows(rows, columns) if not ok]
+def build_model(zone: LandingZone, rows: list[dict], store: VaultStore, load_ts=VAULT_LOAD_TS) -> list[EntitySpec]:
+    """Validate the rows of a model description, then build and store every entity they name.
+
+    Sources are found in the landing zone by the names in the model, declared or not.
+    """
+    invalid = [(n, p) for n, ok, p in validate_rows(rows, zone.source_columns(r["SOURCE_TABLE"] for r in rows)) if not ok]
     if invalid:
         raise ValueError(f"model description is invalid: {invalid}")
     specs = specs_from_rows(rows)
-    store = VaultStore(spark, run_folder(spark, "model"))
-    refresh_full(specs, zone.sources(), store, load_ts=VAULT_LOAD_TS)
+    refresh_full(specs, zone.sources(sorted({s.source_table for s in specs})), store, load_ts=load_ts)
+    return specs
+
+
+def build_vault_from_model(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Build the vault that the model description table of the landing folder names."""
+    zone, store = landing(spark, landing_root), VaultStore(spark, run_folder(spark, "model"))
+    specs = build_model(zone, model_rows(spark.read.parquet(f"{zone.root}/vault_entities.parquet")), store)
+    return stored_row_keys(specs, store)
+
+
+def build_vault_from_json(spark: SparkSession, landing_root: str, model: str = PART_MODEL) -> DataFrame:
+    """Build the vault that a JSON model description names; by default that of parts and
+    vendors, over the part, supplier and line item sources."""
+    zone, store = landing(spark, landing_root), VaultStore(spark, run_folder(spark, "json-model"))
+    specs = build_model(zone, rows_from_json(model), store)
     return stored_row_keys(specs, store)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hashvault.functions.hashing import DIGEST_HEX_LENGTH, normalize_algorithm
 from hashvault.plans.build import build_entity, row_keys, source_for, vault_row_keys
 from hashvault.plans.spec import EntitySpec
 from hashvault.plans.store import DEFAULT_THREADS, VaultStore, run_concurrently
@@ -99,9 +100,11 @@ def stored_row_keys(specs: Sequence[EntitySpec], store: VaultStore) -> DataFrame
 # ---------------------------------------------------------------------- incremental
 
 
-def missing_rows(spec: EntitySpec, candidates: DataFrame, store: VaultStore) -> DataFrame:
+def missing_rows(spec: EntitySpec, candidates: DataFrame, store: VaultStore, algorithm: str = "MD5") -> DataFrame:
     """Candidate rows whose unique key the stored table lacks.
 
+    A table stored with another hash algorithm is rejected: it would take every row as new.
+
     Only the stored key columns are read. The join strategy is left to adaptive
     execution, which broadcasts the stored keys only when their measured size is
     under the broadcast threshold; otherwise a bucketed store is read bucket by
@@ -109,6 +112,9 @@ def missing_rows(spec: EntitySpec, candidates: DataFrame, store: VaultStore) ->
     """
     if not store.exists(spec.name):
         return candidates
+    expected = DIGEST_HEX_LENGTH[normalize_algorithm(algorithm)]
+    if store.digest_length(spec.name, spec.key_hash) not in (None, expected):
+        raise ValueError(f"{spec.name} is not stored with {algorithm} hashes; migrate the vault or change the setting")
     stored = store.read_keys(spec.name, spec.unique_key)
     return candidates.join(stored, list(spec.unique_key), "left_anti")
 
@@ -138,6 +144,7 @@ def apply_batch(
             spec,
             build_entity(spec, source_for(spec, batch), load_ts=load_ts, algorithm=algorithm),
             store,
+            algorithm,
         )
         if report:
             new = new.checkpoint(eager=True)
@@ -182,7 +189,7 @@ def apply_days(
         built = build_entity(spec, rows, load_ts=None, algorithm=algorithm, earliest=BATCH_DAY)
         stamped = built.withColumn("LOAD_TS", _midnight_after(F.col(BATCH_DAY))).drop(BATCH_DAY)
         existed = store.exists(spec.name)
-        store.append(missing_rows(spec, stamped, store), spec.name, spec.unique_key, by_bucket=existed)
+        store.append(missing_rows(spec, stamped, store, algorithm), spec.name, spec.unique_key, by_bucket=existed)
 
     run_concurrently({s.name: (lambda s=s: one(s)) for s in specs}, threads)
 

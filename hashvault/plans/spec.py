@@ -6,10 +6,15 @@ model description table with one row per vault table (``ENTITY_NAME``, ``DV_TYPE
 ``SOURCE_TABLE``, ``PARENT_HUB``, ``BUSINESS_KEYS``, ``PAYLOAD_COLUMNS``, ``TAGS``,
 ``TARGET_LAG_HOURS``). In a model description a satellite lists only its payload
 and takes its keys from its parent hub; a link lists its keys but not its hubs.
+
+The same description may come as a JSON document: ``entities`` with ``name``, ``columns``
+(business keys marked ``isBusinessKey``) and ``meta`` (``dv_type``, ``source_table``,
+``parent_hub`` of a satellite; ``tags`` and ``target_lag_hours`` if wanted).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -107,6 +112,38 @@ def model_rows(model: DataFrame) -> list[dict]:
     return [r.asDict(recursive=True) for r in model.orderBy("ENTITY_NAME").collect()]
 
 
+def rows_from_json(text: str) -> list[dict]:
+    """Model description rows from a JSON document, for :func:`validate_rows` and
+    :func:`specs_from_rows`. A document of another shape raises ``ValueError``."""
+    document = json.loads(text)
+    entities = document.get("entities") if isinstance(document, dict) else None
+    if not isinstance(entities, list) or not all(isinstance(e, dict) for e in entities):
+        raise ValueError("a model document needs a list of entities")
+    rows = []
+    for number, entity in enumerate(entities, 1):
+        meta, columns = entity.get("meta") or {}, entity.get("columns") or []
+        if not entity.get("name") or not all(isinstance(c, dict) and c.get("name") for c in columns):
+            raise ValueError(f"entity {number} of the model or one of its columns has no name")
+        satellite = meta.get("dv_type") == "satellite"
+        rows.append(
+            {
+                "ENTITY_NAME": entity["name"],
+                "DV_TYPE": meta.get("dv_type"),
+                "SOURCE_TABLE": meta.get("source_table"),
+                "PARENT_HUB": meta.get("parent_hub"),
+                # A satellite's keys are those of its hub, whether it repeats them or not.
+                "BUSINESS_KEYS": [c["name"] for c in columns if c.get("isBusinessKey") and not satellite],
+                "PAYLOAD_COLUMNS": [c["name"] for c in columns if satellite and not c.get("isBusinessKey")],
+                "TAGS": list(meta.get("tags") or []),
+                "TARGET_LAG_HOURS": meta.get("target_lag_hours"),
+            }
+        )
+    names = [r["ENTITY_NAME"] for r in rows]
+    if repeated := sorted({n for n in names if names.count(n) > 1}):
+        raise ValueError(f"the model names {repeated} more than once")
+    return rows
+
+
 def specs_from_rows(rows: Iterable[Mapping]) -> list[EntitySpec]:
     """Turn model description rows into specs (validate them first)."""
     rows = list(rows)

@@ -33,6 +33,10 @@ DEFAULT_THREADS = 8
 BUCKET_BYTES = 256 * 1024 * 1024
 
 
+# Layout of a table whose replacement hasn't finished.
+UNKNOWN = -1
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -43,6 +47,7 @@ class VaultStore:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self._layouts: dict[str, int] = {}
+        self._digests: dict[str, int] = {}
         self.database = "hashvault_" + hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
 
     def path(self, name: str) -> str:
@@ -54,6 +59,12 @@ class VaultStore:
     def _layout_path(self, name: str) -> str:
         return f"{self.root}/_layout/{name}"
 
+    def _known_buckets(self, name: str) -> int:
+        try:
+            return self.stored_buckets(name)
+        except RuntimeError:
+            return UNKNOWN
+
     def stored_buckets(self, name: str) -> int:
         """How many buckets the stored table has; 0 for a plain one or none."""
         if name not in self._layouts:
@@ -62,10 +73,12 @@ class VaultStore:
             except AnalysisException:
                 return 0
             self._layouts[name] = row["buckets"]
+        if self._layouts[name] == UNKNOWN:
+            raise RuntimeError(f"{self.path(name)} was left half written: write the table again")
         return self._layouts[name]
 
     def _set_layout(self, name: str, buckets: int) -> None:
-        if buckets != self.stored_buckets(name):
+        if buckets != self._layouts.get(name, 0):
             layout = self.spark.range(1).selectExpr(f"CAST({int(buckets)} AS INT) AS buckets")
             layout.coalesce(1).write.mode("overwrite").parquet(self._layout_path(name))
         self._layouts[name] = buckets
@@ -126,6 +139,11 @@ class VaultStore:
     def write(self, df: DataFrame, name: str, key: Sequence[str] | None = None) -> None:
         """Store ``df`` as table ``name``, replacing whatever was stored there."""
         buckets = self._buckets_for(df, key)
+        self._digests.pop(name, None)
+        known = self._known_buckets(name)
+        if buckets != known and (known == UNKNOWN or self.exists(name)):
+            # Until the new files are there, nobody may append by the old layout.
+            self._set_layout(name, UNKNOWN)
         if buckets:
             self._save(df, name, key, "overwrite", buckets)
         else:
@@ -171,6 +189,15 @@ class VaultStore:
             return False
         return True
 
+    def digest_length(self, name: str, column: str) -> int | None:
+        """How long the stored hashes are, which tells their algorithm; None without rows."""
+        if name not in self._digests:
+            row = self.read(name).select(column).first()
+            if row is None:
+                return None
+            self._digests[name] = len(row[0])
+        return self._digests[name]
+
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self.read(n) for n in names}
 

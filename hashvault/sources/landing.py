@@ -109,6 +109,17 @@ class LandingZone:
         """Schema in the stored files (footers only); raises if the source is missing."""
         return self.spark.read.parquet(self.path(source_name)).schema
 
+    def source_columns(self, names) -> dict[str, list[str]]:
+        """Stored columns of each named source by table name; missing sources are left out."""
+        found = {}
+        for table in sorted({table_of(name) for name in names if name}):
+            try:
+                found[table] = self.stored_schema(table).fieldNames()
+            except AnalysisException as error:
+                if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                    raise
+        return found
+
     def _misfits(self, declared: T.StructType, found: T.StructType) -> list[str]:
         found_fields = {f.name: f.dataType for f in found.fields}
         problems = []

@@ -10,7 +10,7 @@ import pytest
 from hashvault.jobs import analysis, builds, refreshes, scripts, tables
 from hashvault.jobs.common import job_sql
 
-VIEWS = ["raw_customers", "raw_orders", "raw_products", "vault_entities", "events"]
+VIEWS = ["raw_customers", "raw_orders", "raw_products", "vault_entities", "events", "part", "supplier", "lineitem"]
 
 JOBS = [
     (tables.hub_customer, "hub_customer"),
@@ -32,6 +32,7 @@ JOBS = [
     (builds.build_raw_vault, "vault_row_keys"),
     (builds.build_vault_from_model, "vault_row_keys"),
     (builds.built_row_keys, "vault_row_keys"),
+    (builds.build_vault_from_json, "part_vendor_row_keys"),
     (builds.model_validation, "model_validation"),
     (builds.materialize_hub_order, "materialize_hub_order"),
     (builds.vault_row_counts, "vault_row_counts"),
