@@ -5,7 +5,7 @@ A source is addressed the way the model describes it, by a group and a table
 part, lower-cased, is the stored table under the landing root. Every read uses the
 declared schema, so Spark never infers types, and a file whose columns do not fit
 the declaration is rejected before any data is read (only the Parquet footers are
-looked at).
+looked at, by Spark tasks where there are several).
 
 The landing zone is append-only: each row carries ``LANDED_AT``. A snapshot of a
 source as it stood at some moment, or the slice that landed in one window, is a
@@ -19,17 +19,21 @@ folders of its days instead of every file's footer.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hashvault.sources.files import check_files, files_of, misfits, record_checked, unchecked
+
 LANDED_AT = "LANDED_AT"
 # Optional partition column of a landing folder: the calendar day of LANDED_AT.
 LANDED_DATE = "LANDED_DATE"
 
+# Column of streamed rows with the URI of their file.
+ROW_FILE = "__hv_file"
+
 # Declared schemas of the raw sources, in stored column order.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "RAW_CUSTOMERS": T.StructType(
@@ -77,12 +81,6 @@ def table_of(source_name: str) -> str:
     return source_name.strip().split(".")[-1].strip().upper()
 
 
-def _same_type(declared: T.DataType, found: T.DataType) -> bool:
-    if isinstance(declared, T.StringType) and isinstance(found, T.StringType):
-        return True
-    return declared == found
-
-
 class LandingZone:
     """Raw sources stored under one root, one table per ``<name><suffix>``."""
 
@@ -92,11 +90,14 @@ class LandingZone:
         root: str,
         schemas: dict[str, T.StructType] | None = None,
         suffix: str = ".parquet",
+        checked: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(RAW_SCHEMAS if schemas is None else schemas)
         self.suffix = suffix
+        # Folder in which files that fit are recorded, so that later sessions skip them.
+        self.checked = checked and checked.rstrip("/")
         self._verified: dict[str, T.StructType] = {}
 
     def path(self, source_name: str) -> str:
@@ -120,24 +121,6 @@ class LandingZone:
                     raise
         return found
 
-    def _misfits(self, declared: T.StructType, found: T.StructType) -> list[str]:
-        found_fields = {f.name: f.dataType for f in found.fields}
-        problems = []
-        for field in declared.fields:
-            if field.name not in found_fields:
-                problems.append(f"missing column {field.name}")
-            elif not _same_type(field.dataType, found_fields[field.name]):
-                problems.append(
-                    f"{field.name} is {found_fields[field.name].simpleString()}, "
-                    f"declared {field.dataType.simpleString()}"
-                )
-        if LANDED_DATE in found_fields and not isinstance(found_fields[LANDED_DATE], T.DateType):
-            problems.append(f"partition column {LANDED_DATE} is {found_fields[LANDED_DATE].simpleString()}, not date")
-        extra = [n for n in found_fields if n not in declared.fieldNames() and n != LANDED_DATE]
-        if extra:
-            problems.append(f"undeclared column(s) {extra}")
-        return problems
-
     def verify(self, source_name: str) -> T.StructType:
         """Check the columns of every stored file against the declaration (footers only);
         return the declared schema."""
@@ -145,13 +128,17 @@ class LandingZone:
         stored = self.spark.read.parquet(self.path(source_name))
         if declared is None:
             return stored.schema
-        problems = self._misfits(declared, stored.schema)
-        files = stored.inputFiles()
-        if not problems and len(files) > 1:
-            with ThreadPoolExecutor(max_workers=16) as pool:
-                schemas = pool.map(lambda file: self.spark.read.parquet(file).schema, files)
-                for file, schema in zip(files, schemas):
-                    problems += [f"{problem} in {file}" for problem in self._misfits(declared, schema)]
+        problems = [problem for _, problem in misfits(declared, stored.schema, besides=[LANDED_DATE])]
+        if LANDED_DATE in stored.columns and not isinstance(stored.schema[LANDED_DATE].dataType, T.DateType):
+            problems.append(f"partition column {LANDED_DATE} is {stored.schema[LANDED_DATE].dataType.simpleString()}, not date")
+        if not problems and len(stored.inputFiles()) > 1:
+            files = files_of(self.spark, self.path(source_name))
+            if record := self.checked and f"{self.checked}/{table_of(source_name)}":
+                files = unchecked(files, record)
+            found = check_files(files, declared, besides=[LANDED_DATE]).where("PROBLEM IS NOT NULL").limit(20).collect()
+            problems = [f"{row['PROBLEM']} in {row['path']}" for row in found]
+            if record and not problems:
+                record_checked(files, record)
         if problems:
             raise SchemaMismatch(f"{table_of(source_name)}: " + "; ".join(problems[:20]))
         return declared
@@ -179,8 +166,12 @@ class LandingZone:
         return self.read(f"{group}.{table}")
 
     def read_stream(self, source_name: str, max_files_per_trigger: int | None = None):
-        """Read a landing folder of files as a stream with the declared schema. Files that are
-        there already are checked; an empty folder is fine."""
+        """Read a landing folder of files as a stream with the declared schema.
+
+        Files that are there already are checked; an empty folder is fine. Each row also names
+        its file, so that :func:`hashvault.streaming.refresh_stream.refresh_stream` can check
+        the files that arrive later.
+        """
         schema = self.declared_schema(source_name)
         if schema is None:
             raise ValueError(f"a stream needs a declared schema for {source_name}")
@@ -192,7 +183,7 @@ class LandingZone:
         reader = self.spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        return reader.parquet(self.path(source_name))
+        return reader.parquet(self.path(source_name)).withColumn(ROW_FILE, F.col("_metadata.file_path"))
 
     def sources(self, names=RAW_SOURCES) -> dict[str, DataFrame]:
         return {table_of(n): self.read(n) for n in names}
