@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from hashvault.functions.hashing import hash_columns
 from hashvault.jobs.builds import store_raw_vault
-from hashvault.jobs.common import VAULT_LOAD_TS, landing, raw_sources
-from hashvault.operators import checks, history, joins
+from hashvault.jobs.common import VAULT_LOAD_TS, landing, raw_sources, run_folder
+from hashvault.operators import checks, discovery, history, joins, turnover
 from hashvault.plans import models
 from hashvault.plans.build import build_entity, source_for
+from hashvault.plans.store import VaultStore
 from hashvault.sources.landing import LANDED_AT, landed_until
 
 CUSTOMER_PAYLOAD = ["FIRST_NAME", "LAST_NAME", "CUSTOMER_EMAIL", "CITY", "COUNTRY"]
@@ -291,3 +292,23 @@ def approx_key_counts(spark: SparkSession, landing_root: str) -> DataFrame:
         {name: (sources[name], cols) for name, cols in KEY_COLUMNS.items()}
     )
 
+
+
+def key_turnover(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Estimated keys that each source column gained and lost from month to month, from daily
+    summaries stored in the vault folder."""
+    store = VaultStore(spark, run_folder(spark, "turnover"))
+    store.write(turnover.daily_key_sketches(raw_sources(spark, landing_root), KEY_COLUMNS), "KEY_SKETCHES")
+    return turnover.monthly_turnover(store.read("KEY_SKETCHES"))
+
+
+KEYED_TABLES = ["CUSTOMER", "SUPPLIER", "PART", "ORDERS", "LINEITEM"]
+
+
+def business_key_candidates(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Exact and near business keys of sources that no model describes yet."""
+    zone, found = landing(spark, landing_root), []
+    for name in KEYED_TABLES:
+        total, sets = discovery.identifying_columns(zone.read(name))
+        found += [(name.lower(), ",".join(columns), "near" if misses else "exact", total, misses) for columns, misses in sets]
+    return spark.createDataFrame(found, "TABLE_NAME string, KEY_COLUMNS string, KEY_TYPE string, ROW_COUNT long, MISSES long")
