@@ -45,6 +45,11 @@ def audit_names(style: str) -> tuple[str, ...]:
     return STYLES[style]
 
 
+def load_time_names(style: str) -> tuple[str, ...]:
+    """The audit columns that hold the load time."""
+    return audit_names(style)[:-1]
+
+
 def audit_columns(record_source: str, load_ts=None, style: str = "vault") -> list[Column]:
     """The audit columns of a style, in output order."""
     ts = load_time(load_ts)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hashvault.functions.audit import load_time_names
 from hashvault.functions.hashing import DIGEST_HEX_LENGTH, normalize_algorithm
 from hashvault.plans.build import build_entity, row_keys, source_for, vault_row_keys
 from hashvault.plans.spec import EntitySpec
@@ -174,20 +175,17 @@ def apply_days(
     """Apply the daily batches ``first_day`` .. ``last_day`` in one pass.
 
     Each key is attributed to the earliest day in the pass that yields it: its
-    survivor is taken from that day's rows and its ``LOAD_TS`` is midnight after that
+    survivor is taken from that day's rows and its load time is midnight after that
     day. Keys already stored are skipped, so the pass can be repeated safely.
     """
 
-    script_style = [s.name for s in specs if s.style != "vault"]
-    if script_style:
-        raise ValueError(f"daily batches stamp LOAD_TS; {script_style} use script audit columns")
-
     def one(spec: EntitySpec):
         rows = landed_on(source_for(spec, sources), first_day, last_day).withColumn(
             BATCH_DAY, F.to_date(F.col(LANDED_AT))
         )
         built = build_entity(spec, rows, load_ts=None, algorithm=algorithm, earliest=BATCH_DAY)
-        stamped = built.withColumn("LOAD_TS", _midnight_after(F.col(BATCH_DAY))).drop(BATCH_DAY)
+        loaded = {name: _midnight_after(F.col(BATCH_DAY)) for name in load_time_names(spec.style)}
+        stamped = built.withColumns(loaded).drop(BATCH_DAY)
         existed = store.exists(spec.name)
         store.append(missing_rows(spec, stamped, store, algorithm), spec.name, spec.unique_key, by_bucket=existed)
 
