@@ -2,9 +2,12 @@
 
 Rules decide first. Pages without a rule are judged by their host: trust flows from hosts
 that the rules allow along their links (personalised PageRank), distrust flows backwards
-from hosts that the rules block to the hosts that link to them. Every host with such pages
-is a source, as strong as their share of its pages. A host that gathers more distrust than
-trust is blocked. All of it is DataFrame joins over hosts and host links.
+from hosts that the rules block to the hosts that link to them. A host is a source of trust by
+the share of allowed pages among those that rules decide, and of distrust by the share of
+blocked pages among all its pages. A host takes on the distrust of what it
+links to by the share of its links, however many other hosts link there too. It is blocked
+if that is more than `DISTRUSTED` and more than its trust. All of it is DataFrame joins over
+hosts and host links, and scores depend on a host's surroundings, not on the number of hosts.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ RULES = (
     ("block", "net/fr/"),
 )
 DAMPING = 0.85
-TOLERANCE = 1e-4
-MOST_ROUNDS = 50
+# What a host gathers when a twentieth of its links lead to hosts with blocked pages only.
+DISTRUSTED = DAMPING * (1 - DAMPING) / 20
+# Relative change of a score at which propagation ends; after 60 rounds it is below 0.0001.
+TOLERANCE = 1e-3
+MOST_ROUNDS = 60
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -52,14 +58,14 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank: host and score, from `seeds` (host, score) along `links`
-    (source, target, weight). Stops when no score changes by more than `tolerance`."""
+    (source, target, weight). Stops when no score changes by more than the share `tolerance`."""
     base = seeds.select("host", (F.col("score") * (1 - damping)).alias("score"))
     ranks = base
     for _ in range(MOST_ROUNDS):
         passed = ranks.join(links, ranks["host"] == links["source"]).select(F.col("target").alias("host"), (F.col("score") * F.col("weight") * damping).alias("score"))
         after = saved(base.union(passed).groupBy("host").agg(F.sum("score").alias("score")))
         old = ranks.select("host", F.col("score").alias("old"))
-        change = after.join(old, "host", "left").agg(F.max(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))).first()[0]
+        change = after.join(old, "host", "left").agg(F.max(1 - F.coalesce("old", F.lit(0.0)) / F.col("score"))).first()[0]
         ranks = after
         if change is None or change <= tolerance:
             break
@@ -89,15 +95,15 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     share = lambda verdict: F.avg((F.coalesce(F.col("by_rule.verdict"), F.lit("")) == verdict).cast("double"))
     hosts = saved(ruled.groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")))
     links = saved(host_links(pages.select(host_of("url").alias("host"), "html")))
-    trust = propagate(hosts.where("allowed > 0").select("host", F.col("allowed").alias("score")), links)
-    back = links.groupBy("target").agg(F.sum("weight").alias("all")).join(links, "target")
-    back = back.select(F.col("target").alias("source"), F.col("source").alias("target"), (F.col("weight") / F.col("all")).alias("weight"))
+    trust = propagate(hosts.where("allowed > 0").select("host", (F.col("allowed") / (F.col("allowed") + F.col("blocked"))).alias("score")), links)
+    back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
     distrust = propagate(hosts.where("blocked > 0").select("host", F.col("blocked").alias("score")), back)
     # What a host passes to others is no reason to block its own remaining pages.
     own = F.when(F.col("blocked") <= 0.5, F.col("blocked") * (1 - DAMPING)).otherwise(0.0)
     against = distrust.join(hosts, "host", "left").select("host", (F.col("score") - F.coalesce(own, F.lit(0.0))).alias("distrust"))
-    # Rounding leaves traces where nothing was gathered.
-    bad = against.join(trust, "host", "left").where("distrust > coalesce(score, 0) + 1e-12")
+    # Equal sums may differ by rounding and by what later rounds would add.
+    trusted = F.coalesce("score", F.lit(0.0)) * (1 + 2 * TOLERANCE)
+    bad = against.join(trust, "host", "left").where((F.col("distrust") > DISTRUSTED) & (F.col("distrust") > trusted))
     judged = ruled.join(bad.select("host", F.lit("block").alias("by_links")), "host", "left")
     return judged.select("page_id", "host", "path", F.col("by_rule.rule").alias("rule"), F.coalesce("by_rule.verdict", "by_links", F.lit("allow")).alias("verdict"))
 

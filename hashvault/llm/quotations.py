@@ -1,8 +1,9 @@
 """Rebuilding conversations from messages that quote each other.
 
 Replies by mail or in forums repeat what they answer in lines that start with `>`, once for
-every level. Each quoted line is hashed and looked up among the lines that earlier messages
-of the same conversation hold one level higher. The message that most of a reply's
+every level. Mail programs wrap these lines anew, so the lines of a passage are joined and cut
+into sentences. Each quoted sentence or line is hashed and looked up among those that earlier
+messages of the same conversation hold one level higher. The message that most of a reply's
 first-level quotes come from is the one it answers; deeper levels decide if those lead
 nowhere. The result is every message without its quotes and
 with its place in the thread. Only built-in functions, joins and windows are used.
@@ -36,11 +37,28 @@ def _normal(body: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(body), r"[\s\p{Punct}]+", " "))
 
 
+def _passages(lines: str) -> Column:
+    """Every sentence and every line as (level, body). A sentence may go over several lines of
+    one level; an empty line or one of another level ends it."""
+
+    def joined(level: Column) -> Column:
+        def piece(line: Column, place: Column) -> Column:
+            before = F.when(place > 0, F.get(F.col(lines), place - 1))
+            goes_on = (before["level"] == level) & (F.trim(before["body"]) != "") & (F.trim(line["body"]) != "")
+            return F.when(line["level"] == level, F.concat(F.when(goes_on, " ").otherwise("\n"), line["body"])).otherwise("")
+
+        return F.array_join(F.transform(F.col(lines), piece), "")
+
+    levels = F.array_distinct(F.transform(F.col(lines), lambda line: line["level"]))
+    sentence = lambda level: F.transform(F.split(joined(level), r"(?<=[.!?])\s+|\n"), lambda body: F.struct(level.alias("level"), body.alias("body")))
+    return F.concat(F.flatten(F.transform(levels, sentence)), F.col(lines))
+
+
 def _answered(messages: DataFrame) -> DataFrame:
     """conv_id, turn and parent (the turn it answers) of every message that quotes another."""
-    lines = messages.select("conv_id", "turn", F.explode("lines").alias("line")).where("line.level >= 0")
+    lines = messages.select("conv_id", "turn", F.explode(_passages("lines")).alias("line")).where("line.level >= 0")
     hashed = lines.select("conv_id", "turn", "line.level", _normal(F.col("line.body")).alias("body"))
-    # Lines without a word say nothing about where they come from.
+    # Those without a word say nothing about where they come from.
     marks = hashed.where("body <> ''").groupBy("conv_id", "turn", "level", F.xxhash64("body").alias("line")).agg(F.length(F.first("body")).alias("size"))
     # A line is held at its level and sought one level higher, where the answered message has
     # it. A deeper quote that no message passed on is also sought where it was written.

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hashvault.llm.decontaminate import benchmark_leaks, tile, without_leaks
 from hashvault.llm.fingerprints import fingerprint_edits
 from hashvault.llm.graph import components
-from hashvault.llm.hosts import judge_pages
+from hashvault.llm.hosts import judge_pages, propagate
 from hashvault.llm.id_coder import decode, encode
 from hashvault.llm.jaccard import near_duplicates, one_of_each_group
 from hashvault.llm.language import forward_backward, in_known_languages, label_languages, learn_languages, train
@@ -328,3 +329,51 @@ def test_few_blocked_pages_still_spread_distrust(spark):
     pages = [(1, "http://a.net/es/", "")] + [(n, f"http://a.net/en/{n}", "") for n in range(2, 12)] + [(12, "http://fan.org/", link), (13, "http://other.org/", "")]
     found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert {r["page_id"] for r in found.collect() if r["verdict"] == "block"} == {1, 12}
+
+
+def test_distrust_does_not_depend_on_the_number_of_hosts(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/">x</a>' for h in hosts)
+    verdicts = []
+    for fans in (10, 3000):
+        pages = [("http://a.net/es/", ""), ("http://careful.org/", link("a.net", *(f"h{i}.org" for i in range(5000))))]
+        pages += [(f"http://fan{i}.org/", link("a.net", "b.org")) for i in range(fans)]
+        found = judge_pages(spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()
+        verdicts.append({(r["host"][:3], r["verdict"]) for r in found})
+    assert verdicts == [{("a.n", "block"), ("car", "allow"), ("fan", "block")}] * 2
+
+
+def test_propagated_scores_equal_repeated_products(spark):
+    rng = np.random.default_rng(3)
+    edges = {(int(a), int(b)) for a, b in rng.integers(0, 12, (40, 2)) if a != b}
+    out = {a: sum(x == a for x, _ in edges) for a, _ in edges}
+    moves = np.zeros((12, 12))
+    for a, b in edges:
+        moves[a, b] = 1 / out[a]
+    seeds, scores = np.array([1.0, 0.5] + [0] * 10), np.zeros(12)
+    for _ in range(300):
+        scores = 0.15 * seeds + 0.85 * scores @ moves
+    links = spark.createDataFrame([(str(a), str(b), float(moves[a, b])) for a, b in edges], "source string, target string, weight double")
+    found = propagate(spark.createDataFrame([("0", 1.0), ("1", 0.5)], "host string, score double"), links, tolerance=0.02).collect()
+    found = {int(r["host"]): r["score"] for r in found}
+    assert found.keys() == set(np.flatnonzero(scores)) and all(abs(found[h] - scores[h]) < 0.15 * scores[h] for h in found)
+
+
+@pytest.mark.parametrize("width", [12, 30, 200])
+def test_quotes_wrapped_anew_find_their_message(spark, width):
+    # Made-up mails, quoted in full or in part by lines of another width.
+    rng = random.Random(width)
+    sentence = lambda: " ".join(rng.choice(["rain", "falls", "on", "every", "roof", "tonight", "again"]) + str(rng.randrange(30)) for _ in range(rng.randint(3, 9)))
+    mails, parents = [], {}
+    for conv in range(20):
+        said = []
+        for turn in range(5):
+            own = [sentence() + rng.choice([".", "?", "!"]) for _ in range(3)]
+            quote = ""
+            if turn:
+                parents[conv, turn] = rng.randrange(turn)
+                kept = said[parents[conv, turn]][rng.randint(0, 2) :]
+                quote = "".join(f"> {line}\n" for line in textwrap.wrap(" ".join(kept), width))
+            said.append(own)
+            mails.append((conv, turn, "a", quote + "\n".join(textwrap.wrap(" ".join(own), 72))))
+    found = link_quotations(spark.createDataFrame(mails, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r["conv_id"], r["turn"]): r["parent"] for r in found if r["turn"]} == parents
