@@ -75,15 +75,17 @@ def _answered(messages: DataFrame) -> DataFrame:
 
 def _threads(parents: DataFrame) -> DataFrame:
     """conv_id, turn, thread (the turn that starts the thread) and depth of every reply. The
-    distance looked up doubles each round."""
-    ways = saved(parents.select("conv_id", "turn", F.col("parent").alias("thread"), F.lit(1).cast("long").alias("depth")))
+    distance looked up doubles each round; replies that have reached the start leave."""
+    moving = saved(parents.select("conv_id", "turn", F.col("parent").alias("thread"), F.lit(1).cast("long").alias("depth")))
+    done = moving.limit(0)
     while True:
-        above = ways.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        joined = ways.join(above, ["conv_id", "thread"], "left")
+        above = moving.union(done).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
+        joined = moving.join(above, ["conv_id", "thread"], "left")
         moved = saved(joined.select("conv_id", "turn", F.coalesce("higher", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")))
-        ways = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return ways
+        done = done.union(moved.where("NOT moved").drop("moved"))
+        moving = moved.where("moved").drop("moved")
+        if moving.isEmpty():
+            return done
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
