@@ -307,6 +307,33 @@ def test_notices_among_other_words(spark):
     assert {r["path"]: r["license"] for r in found.collect()} == {"a.js": "Proprietary", "b.sql": "MPL-2.0", "c.py": "MIT", "d.txt": None}
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    gnu = "it under the terms of the GNU {} Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    bsd = "Copyright (c) 2020 Acme. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    # Made-up headers and the licence of each.
+    headers = [
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+        (gnu.format("General", "2"), "GPL-2.0-or-later"),
+        (gnu.format("Lesser General", "2.1"), "LGPL-2.1-or-later"),
+        (gnu.format("General", "7"), None),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0-only"),
+        ("licensed under the GNU General Public License, version 3 or any later version", "GPL-3.0-or-later"),
+        (bsd, "BSD-2-Clause"),
+        (f"{bsd}\nthe names may not be used to endorse or promote products derived from\nthis software without specific prior written permission.", "BSD-3-Clause"),
+        ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY 9.0.", None),
+        ("Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and accompanying documentation", "BSL-1.0"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", "MIT"),
+        ("/* The Apache Software License, Version 1.1 */", "Apache-1.1"),
+        ("// SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1-only"),
+        ("// SPDX-License-Identifier: Made-Up-1.0", None),
+    ]
+    files = [(f"f{i}.c", text) for i, (text, _) in enumerate(headers)]
+    found = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert [found[path] for path, _ in files] == [name for _, name in headers]
+
+
 def test_pages_by_rule_and_by_links(spark):
     link = '<a class="x" href="https://{}/p">x</a>'.format
     pages = [
