@@ -2,14 +2,14 @@
 
 A benchmark item counts as leaked into a document when most of its words can be tiled
 with passages of the document, in any order. Tiling starts from seeds: runs of a few
-words that a document shares with an item. A fixed-size bit table of all seeds, built in
-Spark, lets each task pass over documents without any; the others are joined with the
-items by seed. Only pairs that share enough seeds to reach the wanted coverage are tiled.
+words that a document shares with an item; an item shorter than that is a seed as a whole.
+A fixed-size bit table of all seeds, built in Spark, lets each task pass over documents
+without any; the others are joined with the items by seed. Only pairs that share enough seeds to reach the wanted coverage are tiled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -72,31 +72,41 @@ def tile(document: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> lis
     return tiles
 
 
-def _seeds(part: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of `size` words, the row of each and the word count of each row."""
+def _seeds(part: pa.RecordBatch, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of so many words, and the row of each, in the order of rows."""
     words = split_words(part.column("text"), lower=True)
-    starts = words.window_starts(size)
-    return span_hashes(words.hashes, starts, starts + size), words.text_of_word()[starts], words.counts
+    starts = [words.window_starts(size) for size in sizes]
+    hashes = np.concatenate([span_hashes(words.hashes, at, at + size) for at, size in zip(starts, sizes)])
+    rows = words.text_of_word()[np.concatenate(starts)]
+    order = np.argsort(rows, kind="stable") if len(sizes) > 1 else slice(None)
+    return hashes[order], rows[order]
 
 
 def _item_seeds(items: DataFrame, size: int) -> DataFrame:
+    """All runs of `size` words of each item; an item with fewer words is one seed."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            seeds, rows, counts = _seeds(part, size)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("item_key").take(pa.array(rows)), pa.array(signed(seeds)), pa.array(counts[rows].astype(np.int64))],
-                names=["item_key", "seed", "item_words"],
-            )
+            words = split_words(part.column("text"), lower=True)
+            text, own = words.text_of_word(), np.minimum(words.counts, size)
+            for length in range(1, size + 1):
+                starts = words.window_starts(length)
+                starts = starts[own[text[starts]] == length]
+                rows = text[starts]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("item_key").take(pa.array(rows)), pa.array(signed(span_hashes(words.hashes, starts, starts + length))), pa.array(words.counts[rows].astype(np.int64))],
+                    names=["item_key", "seed", "item_words"],
+                )
 
     return items.select("item_key", "text").mapInArrow(run, "item_key string, seed long, item_words long")
 
 
-def _suspects(documents: DataFrame, seed_table: np.ndarray, size: int) -> DataFrame:
-    """Documents that hold at least one run of words that may be a seed."""
+def _suspects(documents: DataFrame, seed_table: np.ndarray, sizes: Sequence[int]) -> DataFrame:
+    """Documents that hold at least one run of words that may be a seed, of any of `sizes`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            seeds, rows, _ = _seeds(part, size)
+            seeds, rows = _seeds(part, sizes)
             place = seeds >> np.uint64(64 - TABLE_BITS)
             hit = (seed_table[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
             seeds, rows = seeds[hit], rows[hit]
@@ -113,7 +123,7 @@ def _tiled(pairs: DataFrame, size: int) -> DataFrame:
         for part in slices(batches):
             texts, items = split_words(part.column("text"), lower=True), split_words(part.column("item_text"), lower=True)
             tiles = [
-                tile(texts.hashes[a:b], items.hashes[c:d], size)
+                tile(texts.hashes[a:b], items.hashes[c:d], min(size, d - c))
                 for a, b, c, d in zip(texts.first[:-1], texts.first[1:], items.first[:-1], items.first[1:])
             ]
             covered = pa.array([sum(length for _, _, length in found) for found in tiles], pa.int64())
@@ -141,7 +151,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, share: float, size: int)
     table = np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8)
     np.bitwise_or.at(table, slots >> 3, np.left_shift(1, slots & 7).astype(np.uint8))
 
-    suspects = saved(_suspects(keyed(documents), table, size).dropDuplicates(ROW_KEY))
+    shorter = [r[0] for r in seeds.select("item_words").where(F.col("item_words") < size).distinct().collect()]
+    suspects = saved(_suspects(keyed(documents), table, [*sorted(shorter), size]).dropDuplicates(ROW_KEY))
     hits = suspects.select(*ROW_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
     pairs = (
         hits.join(seeds.groupBy("seed", "item_key", "item_words").count(), "seed")
@@ -160,8 +171,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, share: float = C
     """One row per document and benchmark item of which the document holds at least `share`.
 
     Returns doc_id, item_id, item_words, covered_words and the tiles (word positions from
-    0). A-Z count as a-z. Items of fewer than `size` words have no seeds and are never
-    found; null texts on either side match nothing. Repeated rows give one result row, and
+    0). A-Z count as a-z. Items of fewer than `size` words are found only as a whole; null
+    and blank texts on either side match nothing. Repeated rows give one result row, and
     columns other than doc_id, item_id and text are not used.
     """
     leaks, items = _leaks(documents, benchmark, share, size)
