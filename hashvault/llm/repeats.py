@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashvault.llm.rows import ROW_KEY, keyed, saved
+from hashvault.llm.rows import ROW_KEY, joined_with_counts, keyed, saved
 from hashvault.llm.words import Words, mix, signed, slices, span_hashes, split_words
 
 WINDOW_WORDS = 35
@@ -104,13 +104,13 @@ def _node_rows(documents: DataFrame, window: int, node: int) -> DataFrame:
 
 def _repeated_nodes(rows: DataFrame) -> DataFrame:
     """Per document with repeated nodes: their places and which of their sides never branch."""
-    repeated = rows.groupBy("kmer").count().where("count > 1").select("kmer")
-    edges = saved(rows.join(repeated, "kmer"))
-    sides = edges.groupBy("kmer").agg(
-        (F.min("into") == F.max("into")).alias("one_into"), (F.min("out") == F.max("out")).alias("one_out")
+    sides = rows.groupBy("kmer").agg(
+        F.count("*").alias("count"), (F.min("into") == F.max("into")).alias("one_into"), (F.min("out") == F.max("out")).alias("one_out")
     )
+    repeated = saved(sides.where("count > 1"))
     place = F.struct("position", "one_into", "one_out")
-    return edges.join(sides, "kmer").groupBy("id", "text_hash").agg(F.collect_set(place).alias("nodes"))
+    nodes = joined_with_counts(rows.select("kmer", "id", "text_hash", "position"), repeated, ["kmer"])
+    return nodes.groupBy("id", "text_hash").agg(F.collect_set(place).alias("nodes"))
 
 
 def _known_windows(words: Words, nodes: Nodes, lists: pa.ListArray, window: int, node: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,8 +214,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, node: int =
     # Both joins with the texts read the same shuffled copy.
     with_nodes = texts.join(nodes, ROW_KEY, "left").withColumn("nodes", F.coalesce("nodes", F.expr(_NO_NODES)))
     windows = saved(_branching_windows(with_nodes, window, node))
-    repeated = windows.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
-    starts = windows.join(repeated, ["h1", "h2"]).groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts"))
+    repeated = saved(windows.groupBy("h1", "h2").count().where("count > 1"))
+    starts = joined_with_counts(windows, repeated, ["h1", "h2"]).groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts"))
     complete = with_nodes.join(starts, ROW_KEY, "left").withColumn("starts", F.coalesce("starts", F.expr("array()").cast("array<int>")))
     return _without_repeats(complete, window, node, with_text)
 
