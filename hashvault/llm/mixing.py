@@ -84,22 +84,29 @@ def _part_of_a_pass(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return taken.select("row_id")
 
 
+def shard_quotas(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many blocks of every source one shard gets, and how many the shards before it get,
+    by walking down the splitting tree to the shard."""
+    own, first, low, high = quotas.copy(), np.zeros_like(quotas), 0, shards
+    while high - low > 1:
+        middle = (low + high) // 2
+        draws = int(own.sum()) * (middle - low) // (high - low)
+        fork = np.random.default_rng([seed, low, high])
+        left = fork.multivariate_hypergeometric(own, draws, method="marginals")
+        if shard < middle:
+            own, high = left, middle
+        else:
+            own, first, low = own - left, first + left, middle
+    return own, first
+
+
 def _shard_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
     """rank, number and shard of every drawn block; number counts a source's blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column("id").to_pylist():
-                own, first, low, high = quotas.copy(), np.zeros_like(quotas), 0, shards
-                while high - low > 1:
-                    middle = (low + high) // 2
-                    draws = int(own.sum()) * (middle - low) // (high - low)
-                    fork = np.random.default_rng([seed, low, high])
-                    left = fork.multivariate_hypergeometric(own, draws, method="marginals")
-                    if shard < middle:
-                        own, high = left, middle
-                    else:
-                        own, first, low = own - left, first + left, middle
+                own, first = shard_quotas(quotas, shard, shards, seed)
                 rank = np.repeat(np.arange(len(own)), own)
                 number = np.arange(len(rank)) - np.repeat(np.cumsum(own) - own, own) + np.repeat(first, own)
                 yield pa.RecordBatch.from_arrays(
@@ -182,8 +189,9 @@ def mixed_documents(documents: DataFrame, with_order: bool = False, **settings)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document in the folder the mix takes, repeats counted."""
+    """How many words of every document in the folder the mix takes, repeats counted, and the
+    output shards that its draws went to."""
     rows, draws = mix(spark.read.parquet(f"{folder}/documents.parquet"))
-    often = draws.groupBy("row_id").agg(F.count("*").alias("draws"))
-    taken = (F.col("size") * F.coalesce("draws", F.lit(0))).alias("taken")
-    return rows.join(often, "row_id", "left").select("doc_id", "size", "source_size", "target", taken)
+    dealt = draws.groupBy("row_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    shards = F.coalesce("shards", F.array().cast("array<long>"))
+    return rows.join(dealt, "row_id", "left").select("doc_id", "size", "source_size", "target", (F.col("size") * F.size(shards)).alias("taken"), shards.alias("shards"))

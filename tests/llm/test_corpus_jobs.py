@@ -20,9 +20,10 @@ from hashvault.llm.id_coder import decode, encode
 from hashvault.llm.jaccard import near_duplicates, one_of_each_group
 from hashvault.llm.language import forward_backward, in_known_languages, label_languages, learn_languages, train
 from hashvault.llm.licenses import scan_licenses
-from hashvault.llm.mixing import MIX_ORDER, mix, mixed_documents, targets
+from hashvault.llm.mixing import MIX_ORDER, mix, mixed_documents, shard_quotas, targets
 from hashvault.llm.quotations import link_quotations
 from hashvault.llm.repeats import remove_repeats
+from hashvault.llm.rows import joined_with_counts
 from hashvault.llm.token_files import WordTokenizer, read_token_files, write_token_files
 from hashvault.llm.words import split_words
 
@@ -115,6 +116,14 @@ def test_repeats_equal_brute_force(rows, documents, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 1000, 1).otherwise(F.col("id") % 900).alias("k"), "id")
+    counted = rows.groupBy("k").count().where("k % 3 > 0")
+    found = joined_with_counts(rows, counted, ["k"], part=0.1)
+    assert found.columns == ["k", "id", "count"]
+    assert sorted(found.collect()) == sorted(rows.join(counted, "k").collect())
+
+
 def test_tiling_finds_reordered_passages():
     item = np.arange(1, 31, dtype=np.uint64)
     document = np.concatenate([np.arange(900, 950), item[15:], np.arange(950, 960), item[:15]]).astype(np.uint64)
@@ -125,11 +134,11 @@ def test_tiling_finds_reordered_passages():
 
 def test_leaks_and_clean_documents(spark, documents, empty):
     item = [f"q{i}" for i in range(40)]
-    made = [(1, " ".join(["t"] * 30 + item[20:] + ["u"] * 9 + item[:20])), (2, " ".join(item[:20])), (3, " ".join(item).upper()), (None, " ".join(item)), (4, None)]
-    benchmark = spark.createDataFrame([(9, " ".join(item), 1), (9, " ".join(item), 1), (8, "short one", 1), (7, None, 1)], "item_id int, text string, seed int")
+    made = [(1, " ".join(["t"] * 30 + item[20:] + ["u"] * 9 + item[:20])), (2, " ".join(item[:20])), (3, " ".join(item).upper()), (None, " ".join(item)), (0, " ".join(item)), (4, None), (5, "a Short\tone\nand more"), (6, "one short")]
+    benchmark = spark.createDataFrame([(9, " ".join(item), 1), (9, " ".join(item), 1), (8, "short one", 1), (7, None, 1), (6, " ", 1)], "item_id int, text string, seed int")
     leaky = spark.createDataFrame(made, "doc_id long, text string").withColumn("item_key", F.lit(1))
-    assert sorted(((r["doc_id"], r["item_id"], r["covered_words"]) for r in benchmark_leaks(leaky, benchmark).collect()), key=str) == [(1, 9, 40), (3, 9, 40), (None, 9, 40)]
-    assert {r["doc_id"] for r in without_leaks(leaky, benchmark).collect()} == {2, 4}
+    assert sorted(((r["doc_id"], r["item_id"], r["covered_words"]) for r in benchmark_leaks(leaky, benchmark).collect()), key=str) == [(0, 9, 40), (1, 9, 40), (3, 9, 40), (5, 8, 2), (None, 9, 40)]
+    assert {r["doc_id"] for r in without_leaks(leaky, benchmark).collect()} == {2, 4, 6}
     assert benchmark_leaks(documents, benchmark).count() == 0
     assert without_leaks(documents, benchmark.limit(0)).count() == documents.count()
     assert benchmark_leaks(empty, benchmark).count() == 0
@@ -198,6 +207,16 @@ def test_mix_meets_targets(documents, rows, empty):
     assert mixed_documents(empty).count() == 0
 
 
+def test_shards_share_the_drawn_blocks_of_every_source():
+    quotas, shards = np.array([700, 31, 0, 5]), 6
+    own = [shard_quotas(quotas, shard, shards, seed=3) for shard in range(shards)]
+    assert np.array_equal(sum(taken for taken, _ in own), quotas)
+    assert {int(taken.sum()) for taken, _ in own} <= {736 // shards, 736 // shards + 1}
+    # Every shard goes on where the one before it has ended.
+    for (taken, first), (_, after) in zip(own, own[1:]):
+        assert np.array_equal(first + taken, after)
+
+
 def test_token_files_keep_the_order_of_the_mix(spark, documents, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     mixed = mixed_documents(documents.where("doc_id > 5"), with_order=True, shard_words=2000)
