@@ -152,3 +152,10 @@ def test_stamp_styles(spark):
     assert out.count() == 5
     out = stamp(products(spark), "LAKE.LANDING.RAW_PRODUCTS", LOAD, style="script")
     assert out.columns[-3:] == ["EFFECTIVE_TS", "DWH_VALID_TS", "DSS_RECORD_SOURCE"]
+
+
+def test_states_that_share_a_text_leave_the_smallest_one(spark):
+    rows = [(1, "a|b", "c"), (1, "a", "b|c"), (1, None, "x"), (1, "", "x"), (1, "p", "q"), (1, "p", "q"), (2, None, None)]
+    table = satellite(spark.createDataFrame(rows, "K int, A string, B string"), ["K"], ["A", "B"], hash_name="HK_K", record_source="R", load_ts="2024-01-01")
+    assert sorted((r["A"], r["B"]) for r in table.where("A IS NOT NULL").collect()) == [("", "x"), ("a", "b|c"), ("p", "q")]
+    assert table.count() == 4

@@ -8,6 +8,7 @@ from hashvault.functions.hashing import (
     hash_columns,
     hash_text,
     normalize_algorithm,
+    packed,
     text_is_injective,
     with_hash,
 )
@@ -96,3 +97,10 @@ def test_injectivity_rule():
     assert not text_is_injective(schema, ["i", "s"], non_null=False)
     assert not text_is_injective(schema, ["s", "t"], non_null=True)
     assert not text_is_injective(schema, ["f"], non_null=True)
+
+
+def test_packed_hashes_are_equal_only_for_equal_texts(spark):
+    texts = [md5("a"), md5("a").upper(), md5("b"), "", "ab", "AB", "abc", "0abc", "h1", "\x01", "01", None]
+    rows = spark.createDataFrame([(t,) for t in texts * 2], "t string").select("t", packed("t").alias("p"))
+    assert rows.distinct().count() == rows.select("p").distinct().count() == len(texts)
+    assert len(rows.where(F.col("t") == md5("a")).first()["p"]) == 17

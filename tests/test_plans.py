@@ -1,7 +1,11 @@
 """The physical plans the builds rely on at scale."""
 
+from pyspark.sql import functions as F
+
 from hashvault.plans import models
 from hashvault.plans.build import build_entity
+from hashvault.plans.refresh import apply_batch, missing_rows
+from hashvault.plans.store import VaultStore
 from hashvault.sources.landing import LandingZone
 
 
@@ -37,3 +41,33 @@ def test_satellite_limits_groups_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in p and "Partial" in p
     assert "PushedFilters: [IsNotNull(ORDER_ID)]" in p
     assert "LANDED_AT" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_satellite_hashes_only_after_the_shuffle_of_clear_states(spark, small_dir):
+    p = plan(build(spark, small_dir, models.SAT_ORDER_DETAILS))
+    clear = [line for line in p.splitlines() if "Exchange hashpartitioning(ORDER_ID" in line]
+    assert len(clear) == 1
+    # The other shuffle belongs to states whose text is NULL, empty or holds the separator.
+    assert p.count("Exchange hashpartitioning(") == 2 and "Contains(" in p
+
+
+def test_rows_are_placed_in_buckets_before_they_are_hashed(spark, small_dir, tmp_path):
+    source = LandingZone(spark, small_dir).read("RAW_ORDERS")
+    spec, store = models.LINK_ORDER_PRODUCT, VaultStore(spark, str(tmp_path / "placed"), buckets=4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        apply_batch([spec], {"RAW_ORDERS": source.limit(500)}, store, load_ts="2024-06-01 00:00:00")
+        built = build_entity(spec, source, load_ts="2024-06-01 00:00:00", buckets=4)
+        p = plan(missing_rows(spec, built, store))
+        assert "SortMergeJoin" in p
+        # One shuffle for distinct keys, one into buckets; none of the hashed rows.
+        assert p.count("Exchange") == 2 and "Exchange hashpartitioning(HK_L" not in p
+        apply_batch([spec], {"RAW_ORDERS": source}, store, load_ts="2024-06-01 00:00:00")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    stored = store.read(spec.name)
+    assert stored.count() == stored.select("HK_L_LINK_ORDER_PRODUCT").distinct().count() == built.count()
+    per_file = stored.select(F.input_file_name().alias("f"), F.pmod(F.hash("HK_L_LINK_ORDER_PRODUCT"), F.lit(4)).alias("b")).distinct()
+    assert per_file.groupBy("f").count().where("count > 1").count() == 0
+    assert per_file.count() <= 8

@@ -205,3 +205,13 @@ def test_daily_states_in_any_session_time_zone(spark, sources):
             assert sorted(map(tuple, daily_states(sources).collect())) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stored_hashes_are_compressed(spark, sources, scratch):
+    old, new = VaultStore(spark, f"{scratch}/old"), VaultStore(spark, f"{scratch}/new", buckets=2)
+    refresh_full(models.RAW_VAULT, sources, old, load_ts="2024-02-01 00:00:00")
+    migrate_hashes(models.RAW_VAULT, old, new, "SHA256")
+    for store in (old, new):
+        files = store.read("SAT_ORDER_DETAILS").inputFiles()
+        assert files and all(".zstd." in name for name in files)
+    assert all(".zstd." in name for name in new.read("HASH_CROSSWALK").inputFiles())
