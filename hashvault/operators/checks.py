@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hashvault.functions.hashing import as_column
+from hashvault.functions.hashing import as_column, packed
 
 
 def _stack(parts: Sequence[DataFrame]) -> DataFrame:
@@ -114,7 +114,8 @@ def unique_key_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) ->
     """
     parts = []
     for name, (df, key) in tables.items():
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        texts = [c for c in key if isinstance(df.schema[c].dataType, T.StringType)]
+        per_key = df.groupBy(*[packed(c) if c in texts else F.col(c) for c in key]).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             per_key.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("ROWS"),
@@ -142,8 +143,8 @@ def orphan_report(
     """
     parts = []
     for table_name, table, column, hub_name, hub_df, hub_col in checks:
-        values = table.select(F.col(column).alias("k")).where(F.col("k").isNotNull()).distinct()
-        known = hub_df.select(F.col(hub_col).alias("k"))
+        values = table.select(packed(column).alias("k")).where(F.col("k").isNotNull()).distinct()
+        known = hub_df.select(packed(hub_col).alias("k"))
         orphans = values.join(known, "k", "left_anti")
         parts.append(
             orphans.agg(F.count(F.lit(1)).cast("bigint").alias("ORPHANS")).select(
